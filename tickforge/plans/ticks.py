@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from tickforge.functions.jsontext import json_bool, json_integer, json_object, json_string
 from tickforge.operators.dedup import first_arrivals
 from tickforge.sources.messages import rejected_messages, valid_ticks
-from tickforge.sources.tables import read_table
+from tickforge.sources.tables import read_table, spread
 
 
 def normalize_trade_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid raw trade message as a typed tick; repeated messages stay."""
-    return valid_ticks(read_table(spark, data_dir, "trade_messages"))
+    return valid_ticks(spread(read_table(spark, data_dir, "trade_messages")))
 
 
 def rejected_trade_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message that is not a valid trade, with the first failed rule."""
-    return rejected_messages(read_table(spark, data_dir, "trade_messages"))
+    return rejected_messages(spread(read_table(spark, data_dir, "trade_messages")))
 
 
 def dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,68 +37,71 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _MAX_TIMESTAMP_MS = 9_223_372_036_854_775
 
 
-def _field(name: str) -> Column:
-    return F.expr(f"variant_get(__v, '$.{name}')")
-
-
-def _vtype(name: str) -> Column:
-    return F.expr(f"schema_of_variant(variant_get(__v, '$.{name}'))")
-
-
 def _decimal_field(name: str) -> Column:
     """A price-like field as decimal(18,8), or null when it breaks the rule."""
-    vtype = _vtype(name)
-    text = F.expr(f"variant_get(__v, '$.{name}', 'string')")
+    vtype = F.col(f"__{name}_type")
     is_number = vtype.isin(*_INTEGER_TYPES) | vtype.startswith("DECIMAL") | vtype.isin("DOUBLE", "FLOAT")
-    usable = (vtype == "STRING") | is_number
-    value = F.when(usable, F.expr(f"try_cast(variant_get(__v, '$.{name}', 'string') as decimal(18,8))"))
-    return F.when(text.isNotNull() & (value > 0), value)
+    text = F.col(f"__{name}_text")
+    value = F.when((vtype == "STRING") | is_number, text.try_cast("decimal(18,8)"))
+    return F.when(value > 0, value)
 
 
 def parse_messages(raw: DataFrame) -> DataFrame:
     """Add typed tick fields and ``reason`` (null for a valid trade) to raw messages.
 
     ``raw`` needs msg_id, received_at and payload; other columns pass through.
+    Work is staged so that each payload is parsed once and each field's JSON
+    value and type are looked up once.
     """
-    payload = F.col("payload")
-    first = F.regexp_extract(payload, "^[ \\t\\n\\r]*([\\s\\S])", 1)
-    last = F.regexp_extract(payload, "([\\s\\S])[ \\t\\n\\r]*$", 1)
+    trimmed = F.expr("trim(BOTH ' \t\n\r' FROM payload)")
+    staged = (raw
+              .withColumn("__v", F.expr("try_parse_json(payload)"))
+              .withColumn("__trim", trimmed)
+              .withColumn("__first", F.left("__trim", F.lit(1)))
+              .withColumn("__last", F.right("__trim", F.lit(1)))
+              .drop("__trim"))
+    for name in REQUIRED_FIELDS:
+        staged = (staged
+                  .withColumn(f"__{name}_raw", F.expr(f"variant_get(__v, '$.{name}')"))
+                  .withColumn(f"__{name}_type", F.expr(f"schema_of_variant(__{name}_raw)"))
+                  .withColumn(f"__{name}_text", F.expr(f"cast(__{name}_raw as string)")))
+
+    first, last = F.col("__first"), F.col("__last")
     # A parsed value must also end where its first character says it should, so
     # trailing text after a complete object is not taken as valid JSON.
     complete = (F.when(first == "{", last == "}").when(first == "[", last == "]")
                 .when(first == '"', last == '"').otherwise(F.lit(True)))
 
-    s_type, t_type, a_type, m_type = _vtype("s"), _vtype("T"), _vtype("a"), _vtype("m")
-    symbol = F.when(s_type == "STRING", strip_unicode_space(F.expr("variant_get(__v, '$.s', 'string')")))
+    symbol = F.when(F.col("__s_type") == "STRING", strip_unicode_space(F.col("__s_text")))
     symbol = F.when(F.length(symbol) > 0, symbol)
 
-    t_text = strip_unicode_space(F.expr("variant_get(__v, '$.T', 'string')"))
-    ts_ms = (F.when(t_type.isin(*_INTEGER_TYPES), F.expr("variant_get(__v, '$.T', 'bigint')"))
-             .when((t_type == "STRING") & t_text.rlike("^[0-9]+$"), F.expr("try_cast(__t as bigint)".replace("__t", "__ttext"))))
+    t_type = F.col("__T_type")
+    t_text = strip_unicode_space(F.col("__T_text"))
+    ts_ms = (F.when(t_type.isin(*_INTEGER_TYPES), F.col("__T_text").try_cast("bigint"))
+             .when((t_type == "STRING") & t_text.rlike("^[0-9]+$"), t_text.try_cast("bigint")))
     ts_ms = F.when((ts_ms > 0) & (ts_ms <= _MAX_TIMESTAMP_MS), ts_ms)
 
-    a_text = F.expr("variant_get(__v, '$.a', 'string')")
+    a_type = F.col("__a_type")
     big_integer = a_type.rlike("^DECIMAL\\((19|[2-3][0-9]),0\\)$")
-    trade_id = (F.when(a_type == "STRING", strip_unicode_space(a_text))
-                .when(a_type.isin(*_INTEGER_TYPES) | big_integer, a_text))
+    trade_id = (F.when(a_type == "STRING", strip_unicode_space(F.col("__a_text")))
+                .when(a_type.isin(*_INTEGER_TYPES) | big_integer, F.col("__a_text")))
     trade_id = F.when(F.length(trade_id) > 0, trade_id)
 
-    flag = F.when(m_type == "BOOLEAN", F.expr("variant_get(__v, '$.m', 'boolean')"))
+    flag = F.when(F.col("__m_type") == "BOOLEAN", F.col("__m_text") == "true")
 
     missing = None
     for name in REQUIRED_FIELDS:
-        absent = _field(name).isNull()
+        absent = F.col(f"__{name}_raw").isNull()
         missing = absent if missing is None else (missing | absent)
 
-    staged = (raw
-              .withColumn("__v", F.expr("try_parse_json(payload)"))
-              .withColumn("__ttext", t_text)
+    staged = (staged
               .withColumn("__symbol", symbol)
               .withColumn("__price", _decimal_field("p"))
               .withColumn("__quantity", _decimal_field("q"))
               .withColumn("__ts_ms", ts_ms)
               .withColumn("__trade_id", trade_id)
               .withColumn("__flag", flag))
+    payload = F.col("payload")
     reason = (F.when(payload.isNull(), "null_payload")
               .when(F.col("__v").isNull() | ~complete, "not_json")
               .when(first != "{", "not_object")
@@ -109,6 +112,7 @@ def parse_messages(raw: DataFrame) -> DataFrame:
               .when(F.col("__ts_ms").isNull(), "bad_timestamp")
               .when(F.col("__trade_id").isNull(), "bad_trade_id")
               .when(F.col("__flag").isNull(), "bad_flag"))
+    helpers = [c for c in staged.columns if c.startswith("__")]
     return (staged
             .withColumn("reason", reason)
             .withColumn("symbol", F.col("__symbol"))
@@ -119,16 +123,28 @@ def parse_messages(raw: DataFrame) -> DataFrame:
             .withColumn("trade_id", F.col("__trade_id"))
             .withColumn("is_buyer_maker", F.col("__flag"))
             .withColumn("amount", F.col("__price") * F.col("__quantity"))
-            .drop("__v", "__ttext", "__symbol", "__price", "__quantity", "__ts_ms",
-                  "__trade_id", "__flag"))
+            .drop(*helpers))
+
+
+def _split(raw: DataFrame) -> DataFrame:
+    """Parsed messages ready to be split on ``reason``.
+
+    The optimizer would push a filter on ``reason`` below the projection that
+    computes it, copying the whole parse into the filter and running it twice
+    per row.  A filter is never pushed through a nondeterministic projection,
+    so ``reason`` is re-derived behind ``spark_partition_id() >= 0`` (always
+    true, free to evaluate), which pins the split above the parse.
+    """
+    pinned = F.when(F.spark_partition_id() >= 0, F.col("reason"))
+    return parse_messages(raw).withColumn("reason", pinned)
 
 
 def valid_ticks(raw: DataFrame) -> DataFrame:
     """Typed ticks of every valid message, repeats included."""
-    return parse_messages(raw).filter(F.col("reason").isNull()).select(*TICK_COLUMNS)
+    return _split(raw).filter(F.col("reason").isNull()).select(*TICK_COLUMNS)
 
 
 def rejected_messages(raw: DataFrame) -> DataFrame:
     """Every invalid message with the first failed rule as ``reason``."""
-    return (parse_messages(raw).filter(F.col("reason").isNotNull())
+    return (_split(raw).filter(F.col("reason").isNotNull())
             .select("msg_id", "received_at", "msg_key", "payload", "reason"))

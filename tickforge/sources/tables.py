@@ -28,3 +28,17 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(data_dir.rstrip("/"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer splits than cores.
+
+    Large inputs already arrive as many file splits and are left alone (no
+    shuffle); a small input stored as one row group would otherwise run a
+    CPU-heavy step such as JSON parsing in a single task.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
