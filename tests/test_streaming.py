@@ -81,3 +81,20 @@ def test_stream_over_slices_with_restart_equals_batch(spark, sf001, slices):
     latest = spark.read.parquet(job.path("latest_alert"))
     last = latest.filter(F.col("batch_id") == latest.agg(F.max("batch_id")).first()[0])
     assert last.count() == len({a.symbol for a in alerts})
+
+
+def test_live_job_over_slices_equals_batch_live_bars(spark, sf001, slices):
+    from tickforge.plans import live
+    from tickforge.streaming.live_job import LiveJob, committed_bars
+    _, paths = slices
+    work = tempfile.mkdtemp(prefix="live-")
+    landing = os.path.join(work, "landing")
+    job = LiveJob(out_dir=os.path.join(work, "out"), alerts=False)
+    _stage(spark, paths, landing)
+    run_available(spark, job, stream_table(spark, landing, "trade_messages", max_files_per_trigger=2),
+                  os.path.join(work, "checkpoint"))
+    got = {tuple(r) for r in committed_bars(spark, job).collect()}
+    want = {tuple(r) for r in live.live_market_bars(spark, sf001).collect()}
+    assert got == want
+    archived = spark.read.parquet(job.path("archive")).count()
+    assert archived == ticks.dedup_ticks(spark, sf001).count()
