@@ -98,3 +98,23 @@ def test_live_job_over_slices_equals_batch_live_bars(spark, sf001, slices):
     assert got == want
     archived = spark.read.parquet(job.path("archive")).count()
     assert archived == ticks.dedup_ticks(spark, sf001).count()
+
+
+def test_bar_push_trigger_delivers_envelopes(spark, sf001):
+    import time
+
+    from tickforge.plans.store import current_bars
+    from tickforge.streaming.push import start_bar_push
+    delivered = []
+    query = start_bar_push(spark, lambda: current_bars(spark, sf001, "1m", "5m", "1h"),
+                           lambda: read_table(spark, sf001, "symbol_list"),
+                           lambda df, bid: delivered.append((bid, df.columns)),
+                           os.path.join(tempfile.mkdtemp(prefix="push-"), "checkpoint"))
+    try:
+        deadline = time.time() + 60
+        while len(delivered) < 2 and time.time() < deadline:
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    assert len(delivered) >= 2
+    assert delivered[0][1] == ["symbol", "interval", "open_time", "message"]

@@ -41,3 +41,9 @@ def tick_message_value(ticks: DataFrame) -> DataFrame:
 def publish_ticks_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid tick as a (key=symbol, JSON value) message for the tick topic."""
     return tick_message_value(normalize_trade_messages(spark, data_dir))
+
+
+def encode_avro_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid tick as a binary Avro container message for the tick topic, keyed by symbol."""
+    from tickforge.sources.avro import encode_tick_containers
+    return encode_tick_containers(normalize_trade_messages(spark, data_dir))

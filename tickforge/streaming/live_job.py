@@ -32,7 +32,6 @@ from tickforge.plans.store import bar_json, interval_ms_col
 from tickforge.schemas import BAR_COLUMNS, TICK_COLUMNS
 from tickforge.sinks.archive import archive_rows, split_writable
 from tickforge.sinks.versions import read_before, read_last_before, write_batch
-from tickforge.sources.messages import parse_messages
 from tickforge.streaming.tick_job import TickJob
 
 
@@ -42,10 +41,8 @@ class LiveJob(TickJob):
 
     delay_ms: int = WATERMARK_DELAY_MS
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        parsed = parse_messages(batch).withColumn(
-            "reason", F.when(F.spark_partition_id() >= 0, F.col("reason")))
+    def _process(self, parsed: DataFrame, batch_id: int) -> None:
+        spark = parsed.sparkSession
         write_batch(parsed.filter(F.col("reason").isNotNull())
                     .select("msg_id", "received_at", "msg_key", "payload", "reason"),
                     self.path("rejects"), batch_id)

@@ -31,6 +31,7 @@ from tickforge.plans.alerts import alert_json, latest_alerts
 from tickforge.schemas import ALERT_COLUMNS, TICK_COLUMNS
 from tickforge.sinks.versions import read_before, read_last_before, write_batch
 from tickforge.sources.messages import parse_messages
+from tickforge.sources.tables import spread
 
 
 @dataclass
@@ -46,10 +47,25 @@ class TickJob:
     def path(self, name: str) -> str:
         return f"{self.out_dir.rstrip('/')}/{name}"
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        parsed = parse_messages(batch).withColumn(
+    def parse(self, batch: DataFrame) -> DataFrame:
+        """Parse a micro-batch once; it is reused by every output of the batch."""
+        parsed = parse_messages(spread(batch)).withColumn(
             "reason", F.when(F.spark_partition_id() >= 0, F.col("reason")))
+        # Only rejected messages need their raw text downstream; caching the
+        # payload of valid ones would hold every (up to 20 KB) message in memory.
+        parsed = parsed.select(*TICK_COLUMNS, "msg_key", "reason",
+                               F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"))
+        return parsed.persist()
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        parsed = self.parse(batch)
+        try:
+            self._process(parsed, batch_id)
+        finally:
+            parsed.unpersist()
+
+    def _process(self, parsed: DataFrame, batch_id: int) -> None:
+        spark = parsed.sparkSession
         write_batch(parsed.filter(F.col("reason").isNotNull())
                     .select("msg_id", "received_at", "msg_key", "payload", "reason"),
                     self.path("rejects"), batch_id)
