@@ -110,14 +110,14 @@ def first_arrivals(ticks):
     return out
 
 
-def flash_crash_frames(ticks, window_ms=10_000, threshold=Decimal("0.02")):
+def flash_crash_frames(ticks, window_ms=10_000, threshold=Decimal("0.02"), order=None):
     """(symbol, trade_id) -> change_rate for ticks whose event-time frame alerts."""
     by_symbol = {}
     for t in ticks:
         by_symbol.setdefault(t["symbol"], []).append(t)
     out = {}
     for rows in by_symbol.values():
-        rows.sort(key=lambda t: (t["ts_ms"], t["received_at"], t["msg_id"]))
+        rows.sort(key=order or (lambda t: (t["ts_ms"], t["received_at"], t["msg_id"])))
         for i, t in enumerate(rows):
             frame = [r["price"] for r in rows[: i + 1] if r["ts_ms"] >= t["ts_ms"] - window_ms]
             lo, hi = min(frame), max(frame)

@@ -186,3 +186,19 @@ def test_csv_report_example(spark):
     df = spark.createDataFrame(rows, "symbol string, price double, volume double")
     lines = [r.line for r in csv.vwap_report_lines(csv.csv_vwap(df)).collect()]
     assert lines == ["BTC/USDT\tTotal Volume: 5.50, VWAP: 64178.3909"]
+
+
+def test_archive_backfill_matches_model(spark, data_dir):
+    rows = {tuple(r) for r in read_table(spark, data_dir, "tick_archive").collect()}
+    ticks = [dict(symbol=r[0], price=r[1], quantity=r[2], ts_ms=ms(r[3]), trade_id=r[4], maker=r[5])
+             for r in rows]
+
+    def order(t):
+        return (t["ts_ms"], len(t["trade_id"]), t["trade_id"], t["price"], t["quantity"], t["maker"])
+
+    crash = models.flash_crash_frames(ticks, order=order)
+    got = alerts.archive_alert_backfill(spark, data_dir).collect()
+    got_crash = {(r.symbol, r.trade_id): r.change_rate for r in got if r.alert_type == "FLASH_CRASH"}
+    assert got_crash == crash
+    large = {(t["symbol"], t["trade_id"], t["ts_ms"]) for t in ticks if t["price"] * t["quantity"] > 50000}
+    assert {(r.symbol, r.trade_id, r.timestamp) for r in got if r.alert_type == "LARGE_ORDER"} == large

@@ -54,10 +54,13 @@ def trailing_price_range(ticks: DataFrame, tie_order: Sequence[str], window_ms:
     if chunk_ms <= window_ms:
         raise ValueError("chunk_ms must exceed window_ms")
     chunk = F.floor(F.col("ts_ms") / F.lit(chunk_ms))
-    own = ticks.withColumn("__chunk", chunk).withColumn("__context", F.lit(False))
-    spill = (ticks.filter(F.pmod(F.col("ts_ms"), F.lit(chunk_ms)) >= chunk_ms - window_ms)
-             .withColumn("__chunk", chunk + 1).withColumn("__context", F.lit(True)))
-    both = own.unionByName(spill)
+    near_end = F.pmod(F.col("ts_ms"), F.lit(chunk_ms)) >= chunk_ms - window_ms
+    own = F.array(F.struct(chunk.alias("c"), F.lit(False).alias("x")))
+    copies = F.when(near_end, F.array_union(own, F.array(F.struct((chunk + 1).alias("c"), F.lit(True).alias("x")))))
+    # One branch: each tick is exploded into its own chunk and, near a chunk
+    # end, a context copy for the next chunk.
+    both = (ticks.withColumn("__p", F.explode(F.coalesce(copies, own)))
+            .withColumn("__chunk", F.col("__p.c")).withColumn("__context", F.col("__p.x")).drop("__p"))
     earlier = (Window.partitionBy("symbol", "__chunk").orderBy("ts_ms")
                .rangeBetween(-window_ms, -1))
     same_time = (Window.partitionBy("symbol", "__chunk", "ts_ms").orderBy(*tie_order)
@@ -78,6 +81,28 @@ def trailing_price_range(ticks: DataFrame, tie_order: Sequence[str], window_ms:
             .drop("__chunk", "__context", "__e_min", "__e_max", "__e_n", "__s_min", "__s_max", "__s_n"))
 
 
+def trade_alerts(ticks: DataFrame, tie_order: Sequence[str], large_threshold: int = 50000,
+                 window_ms: int = 10_000, threshold: str = "0.02", chunk_ms: int = 300_000) -> DataFrame:
+    """Large-order and flash-crash alerts from one pass over the ticks.
+
+    The framed ticks carry every tick once, so both detectors read the same
+    rows: each tick yields up to two alert rows via ``explode``.
+    """
+    framed = trailing_price_range(ticks, tie_order, window_ms, chunk_ms)
+    rate = change_rate(F.col("frame_min"), F.col("frame_max"))
+    crash = (F.col("frame_count") >= 2) & (rate > F.lit(threshold).cast(RATE))
+    kinds = F.array(
+        F.when(F.col("amount") > F.lit(large_threshold),
+               F.struct(F.lit("LARGE_ORDER").alias("t"), F.lit("HIGH").alias("s"),
+                        F.lit(None).cast(RATE).alias("r"))),
+        F.when(crash, F.struct(F.lit("FLASH_CRASH").alias("t"), F.lit("CRITICAL").alias("s"), rate.alias("r"))))
+    hits = (framed.withColumn("__k", F.explode(F.filter(kinds, lambda k: k.isNotNull())))
+            .select(F.col("__k.t").alias("alert_type"), "symbol", "trade_id",
+                    F.col("ts_ms").alias("timestamp"), F.col("__k.s").alias("severity"),
+                    "price", "quantity", "amount", F.col("__k.r").alias("change_rate")))
+    return hits
+
+
 def flash_crashes(ticks: DataFrame, tie_order: Sequence[str], window_ms: int = 10_000,
                   threshold: str = "0.02", chunk_ms: int = 300_000) -> DataFrame:
     """FLASH_CRASH / CRITICAL alert for every tick whose trailing frame holds at

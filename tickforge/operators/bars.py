@@ -90,16 +90,19 @@ def rollup_partials(parts: DataFrame, width_ms: int, first_wins_close: bool = Fa
                  F.sum("trade_count").alias("trade_count")))
 
 
-def finish_bars(parts: DataFrame, width_ms: int, label: str,
+def finish_bars(parts: DataFrame, width_ms: int | Column, label: str | Column,
                 keep: Sequence[str] = ()) -> DataFrame:
     """Partial bars to the bar table layout with interval ``label``; ``keep``
-    names extra columns of ``parts`` to carry after the bar columns."""
+    names extra columns of ``parts`` to carry after the bar columns.  Width and
+    label may be columns when one table holds several intervals."""
+    width = width_ms if isinstance(width_ms, Column) else F.lit(width_ms)
+    name = label if isinstance(label, Column) else F.lit(label)
     open_ = F.col("first.v")
     return parts.select(
         "symbol",
-        F.lit(label).alias("interval"),
+        name.alias("interval"),
         F.timestamp_millis("bucket_ms").alias("open_time"),
-        F.timestamp_millis(F.col("bucket_ms") + F.lit(width_ms - 1)).alias("close_time"),
+        F.timestamp_millis(F.col("bucket_ms") + width - F.lit(1)).alias("close_time"),
         open_.alias("open"), F.col("high"), F.col("low"), F.col("last.v").alias("close"),
         F.col("volume"),
         vwap_expr(F.col("turnover"), F.col("volume"), open_).alias("vwap"),
@@ -111,22 +114,44 @@ def ohlcv_bars(ticks: DataFrame, width_ms: int, label: str, order: Sequence[Colu
     return finish_bars(partial_bars(ticks, width_ms, order), width_ms, label)
 
 
+def expand_widths(parts: DataFrame, widths: Sequence[tuple[str, int]]) -> DataFrame:
+    """One copy of each partial bar per width, re-bucketed, tagged with
+    ``interval`` and ``__width``: a single branch that one aggregation can
+    roll up to every width at once."""
+    pairs = F.array(*[F.struct(F.lit(label).alias("interval"), F.lit(ms).alias("width"))
+                      for label, ms in widths])
+    return (parts.withColumn("__w", F.explode(pairs))
+            .withColumn("interval", F.col("__w.interval"))
+            .withColumn("__width", F.col("__w.width"))
+            .withColumn("bucket_ms", F.col("bucket_ms") - F.pmod(F.col("bucket_ms"), F.col("__width")))
+            .drop("__w"))
+
+
+def rollup_expanded(expanded: DataFrame) -> DataFrame:
+    """Roll expanded partial bars up per (interval, symbol, bucket) and finish them."""
+    merged = (expanded.groupBy("interval", "__width", "symbol", "bucket_ms")
+              .agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                   F.max("high").alias("high"), F.min("low").alias("low"),
+                   F.sum("volume").cast(VOLUME).alias("volume"),
+                   F.sum("turnover").cast(TURNOVER).alias("turnover"),
+                   F.sum("trade_count").alias("trade_count")))
+    return finish_bars(merged, F.col("__width"), F.col("interval"))
+
+
 def multi_width_bars(ticks: DataFrame, widths: Sequence[tuple[str, int]],
-                     order: Sequence[Column]) -> dict[str, DataFrame]:
-    """Bars for several widths from one read: finest from ticks, the rest rolled up.
+                     order: Sequence[Column]) -> DataFrame:
+    """Bars for several widths from one read of the ticks, as one table.
 
-    Every width must be a multiple of the finest.  Returns label -> bars.
+    The finest width is aggregated from the ticks; every row of that result is
+    copied once per width and one more aggregation yields all widths, so the
+    ticks are scanned and shuffled once.  Every width must be a multiple of the
+    finest.
     """
-    ordered = sorted(widths, key=lambda w: w[1])
-    base_label, base_ms = ordered[0]
-    for label, ms in ordered[1:]:
+    base_ms = min(ms for _, ms in widths)
+    for label, ms in widths:
         if ms % base_ms:
-            raise ValueError(f"{label} is not a multiple of {base_label}")
-    base = partial_bars(ticks, base_ms, order)
-    out = {base_label: finish_bars(base, base_ms, base_label)}
-    for label, ms in ordered[1:]:
-        out[label] = finish_bars(rollup_partials(base, ms), ms, label)
-    return out
+            raise ValueError(f"{label} is not a multiple of the finest width")
+    return rollup_expanded(expand_widths(partial_bars(ticks, base_ms, order), widths))
 
 
 def rollup_stored_bars(bars: DataFrame, width_ms: int, label: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tickforge.functions.display import age_text, amount_text
 from tickforge.functions.epoch import floor_ms
 from tickforge.functions.jsontext import json_decimal, json_integer, json_object, json_string
-from tickforge.operators.alerts import flash_crashes, large_orders
+from tickforge.operators.alerts import flash_crashes, large_orders, trade_alerts
+from tickforge.operators.dedup import first_per_key
 from tickforge.operators.latest import top_n_per_key
 from tickforge.plans.archive import LARGE_ORDER_THRESHOLD, archive_ticks
 from tickforge.plans.ticks import dedup_ticks
@@ -32,17 +33,14 @@ def flash_crash_alerts(spark: SparkSession, data_dir: str, window_ms: int = 10_0
 
 def archive_alert_backfill(spark: SparkSession, data_dir: str,
                            threshold: int = LARGE_ORDER_THRESHOLD) -> DataFrame:
-    """Both trade detectors re-run over the whole tick archive, for past days."""
-    ticks = archive_ticks(spark, data_dir)
-    big = large_orders(ticks, threshold)
-    crash = flash_crashes(ticks.withColumn("__len", F.length("trade_id")),
-                          ["__len", "trade_id", "price", "quantity", "is_buyer_maker"])
-    cols = ["alert_type", "symbol", "trade_id", "timestamp", "severity", "price", "quantity",
-            "amount", "change_rate"]
-    # Exact repeats are gone, but a trade id can repeat with other values;
-    # the key of an alert is (type, symbol, trade id, time).
-    return (big.select(*cols).unionByName(crash.select(*cols))
-            .dropDuplicates(["alert_type", "symbol", "trade_id", "timestamp"]))
+    """Both trade detectors re-run over the whole tick archive, for past days,
+    from one pass over the distinct archive ticks."""
+    ticks = archive_ticks(spark, data_dir).withColumn("__len", F.length("trade_id"))
+    hits = trade_alerts(ticks, ["__len", "trade_id", "price", "quantity", "is_buyer_maker"], threshold)
+    # Exact repeats are gone, but a trade id can repeat with other values; one
+    # row per (type, symbol, trade id, time), the first by price and quantity.
+    return first_per_key(hits, ["alert_type", "symbol", "trade_id", "timestamp"],
+                         ["price", "quantity", "amount"])
 
 
 def alert_feed(spark: SparkSession, data_dir: str, alert_type: str = "LARGE_ORDER",

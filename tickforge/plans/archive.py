@@ -73,12 +73,10 @@ def bars_first_wins_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_interval_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """1m, 5m and 1h bars from one read of the archive, as one table."""
-    bars = multi_interval_bar_tables(spark, data_dir)
-    return bars["1m"].unionByName(bars["5m"]).unionByName(bars["1h"])
+    """1m, 5m and 1h bars from one read of the archive, as one table.
 
-
-def multi_interval_bar_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    Write each interval to its own table with ``write.partitionBy("interval")``.
+    """
     ticks = archive_ticks(spark, data_dir)
     widths = [(label, INTERVAL_MS[label]) for label in ("1m", "5m", "1h")]
     return multi_width_bars(ticks, widths, archive_tick_order(ticks))
@@ -88,11 +86,7 @@ def standard_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """1m, 5m, 1h and 1d bars from one read of the archive (one table)."""
     ticks = archive_ticks(spark, data_dir)
     widths = [(label, INTERVAL_MS[label]) for label in ("1m", "5m", "1h", "1d")]
-    bars = multi_width_bars(ticks, widths, archive_tick_order(ticks))
-    out = bars["1m"]
-    for label in ("5m", "1h", "1d"):
-        out = out.unionByName(bars[label])
-    return out
+    return multi_width_bars(ticks, widths, archive_tick_order(ticks))
 
 
 def vwap_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:

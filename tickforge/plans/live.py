@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.functions.epoch import INTERVAL_MS, floor_ms
-from tickforge.operators.bars import arrival_tick_order, finish_bars, multi_width_bars, partial_bars, rollup_partials
+from tickforge.operators.bars import (arrival_tick_order, expand_widths, multi_width_bars, partial_bars,
+                                      rollup_expanded)
 from tickforge.operators.dedup import first_arrivals
 from tickforge.operators.watermark import with_arrival_watermark
 from tickforge.plans.ticks import dedup_ticks, normalize_trade_messages
@@ -30,7 +31,11 @@ def window_end(ts_ms: F.Column, width_ms: int) -> F.Column:
 def watermarked_ticks(spark: SparkSession, data_dir: str, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     """Deduplicated ticks with ``watermark_ms`` (null for the first arrival) and,
     per live interval, whether the live bars drop the tick as late."""
-    valid = with_arrival_watermark(normalize_trade_messages(spark, data_dir))
+    # The watermark reads its input in two branches (rows and chunk maxima);
+    # a reliable checkpoint of the typed ticks in the shared folder keeps the
+    # JSON parse to one pass and cuts the lineage there.
+    typed = normalize_trade_messages(spark, data_dir).checkpoint(eager=True)
+    valid = with_arrival_watermark(typed)
     ticks = first_arrivals(valid).withColumn("watermark_ms", F.col("max_before") - F.lit(delay_ms))
     for label, width in LIVE_WIDTHS:
         late = F.coalesce(window_end(F.col("ts_ms"), width) <= F.col("watermark_ms"), F.lit(False))
@@ -64,8 +69,9 @@ def live_market_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Lateness only grows as the window shrinks (late for 1h ⇒ late for 5m ⇒ late
     for 1m), so ticks fall into four classes.  One aggregation builds 1m partial
-    bars per class; 1m bars use class 0, 5m bars roll up classes 0–1 and 1h bars
-    classes 0–2.  The ticks are read and aggregated once.
+    bars per class; each is copied to the widths that keep it (1m: class 0,
+    5m: classes 0–1, 1h: classes 0–2) and one more aggregation finishes all
+    three widths.  The ticks are read and aggregated once.
     """
     ticks = watermarked_ticks(spark, data_dir)
     klass = (F.col("late_1m").cast("int") + F.col("late_5m").cast("int") + F.col("late_1h").cast("int"))
@@ -73,16 +79,12 @@ def live_market_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     order = arrival_tick_order(kept)
     parts = partial_bars(kept.withColumn("symbol", F.struct("symbol", "__class")), INTERVAL_MS["1m"], order)
     parts = parts.withColumn("__class", F.col("symbol.__class")).withColumn("symbol", F.col("symbol.symbol"))
-    out = None
-    for max_class, (label, width) in enumerate(LIVE_WIDTHS):
-        chosen = parts.filter(F.col("__class") <= max_class).drop("__class")
-        bars = finish_bars(rollup_partials(chosen, width), width, label)
-        out = bars if out is None else out.unionByName(bars)
-    return out
+    expanded = expand_widths(parts, LIVE_WIDTHS)
+    max_class = F.when(F.col("interval") == "1m", 0).when(F.col("interval") == "5m", 1).otherwise(2)
+    return rollup_expanded(expanded.filter(F.col("__class") <= max_class).drop("__class"))
 
 
 def replay_bars_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """1m, 5m and 1h bars from every deduplicated tick, late ones included (backfill)."""
     ticks = dedup_ticks(spark, data_dir)
-    bars = multi_width_bars(ticks, LIVE_WIDTHS, arrival_tick_order(ticks))
-    return bars["1m"].unionByName(bars["5m"]).unionByName(bars["1h"])
+    return multi_width_bars(ticks, LIVE_WIDTHS, arrival_tick_order(ticks))

@@ -111,13 +111,14 @@ def _check_range(symbol: str, start_ms: int, end_ms: int) -> None:
 
 def history_klines_page(spark: SparkSession, data_dir: str, symbol: str | None = None,
                         interval: str = "1m", start_ms: int = 1_791_849_600_000,
-                        end_ms: int = 1_794_441_600_000, page: int = 0, size: int = 500,
+                        end_ms: int = 1_794_441_600_000, page: int = 1, size: int = 500,
                         ) -> DataFrame:
     """One page of stored bars (all versions) for a symbol and interval in an
     inclusive open-time range, ordered by open_time then id.
 
     Without ``symbol`` the busiest symbol of the store is used.  ``size`` is
-    capped at 5000.  Default range: 2026-10-13 to 2026-11-12 UTC, page 0.
+    capped at 5000.  Defaults: 2026-10-13 to 2026-11-12 UTC, page 1 (the second
+    page), 500 rows.
     """
     store = read_table(spark, data_dir, "kline_store")
     symbol = symbol if symbol is not None else busiest_symbol(store)
