@@ -202,3 +202,17 @@ def test_archive_backfill_matches_model(spark, data_dir):
     assert got_crash == crash
     large = {(t["symbol"], t["trade_id"], t["ts_ms"]) for t in ticks if t["price"] * t["quantity"] > 50000}
     assert {(r.symbol, r.trade_id, r.timestamp) for r in got if r.alert_type == "LARGE_ORDER"} == large
+
+
+def test_history_pages_tile_the_range(spark, data_dir):
+    store_rows = read_table(spark, data_dir, "kline_store").collect()
+    sym = store.busiest_symbol(read_table(spark, data_dir, "kline_store"))
+    want = sorted((r for r in store_rows if r.symbol == sym and r.interval == "1m"
+                   and 1_791_849_600_000 <= ms(r.open_time) <= 1_794_441_600_000),
+                  key=lambda r: (r.open_time, r.id))
+    pages = []
+    for page in range(0, len(want) // 40 + 2):
+        pages += [r.id for r in store.history_klines_page(spark, data_dir, page=page, size=40).collect()]
+    assert pages == [r.id for r in want]
+    with pytest.raises(ValueError):
+        store.history_klines_page(spark, data_dir, symbol=" ")
