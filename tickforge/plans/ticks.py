@@ -13,12 +13,12 @@ from tickforge.sources.tables import read_table, spread
 
 def normalize_trade_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid raw trade message as a typed tick; repeated messages stay."""
-    return valid_ticks(spread(read_table(spark, data_dir, "trade_messages")))
+    return valid_ticks(spread(read_table(spark, data_dir, "trade_messages"), "msg_id"))
 
 
 def rejected_trade_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message that is not a valid trade, with the first failed rule."""
-    return rejected_messages(spread(read_table(spark, data_dir, "trade_messages")))
+    return rejected_messages(spread(read_table(spark, data_dir, "trade_messages"), "msg_id"))
 
 
 def dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

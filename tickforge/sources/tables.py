@@ -30,15 +30,17 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     return reader.parquet(data_dir.rstrip("/"))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     """Spread a scan over all cores when it yields fewer splits than cores.
 
     Large inputs already arrive as many file splits and are left alone (no
     shuffle); a small input stored as one row group would otherwise run a
-    CPU-heavy step such as JSON parsing in a single task.
+    CPU-heavy step such as JSON parsing in a single task.  Hashing on a unique
+    ``key`` keeps the placement deterministic, so a retried task sees the same
+    rows without the sort a round-robin split needs for that.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, key) if key else df.repartition(cores)
     return df

@@ -49,7 +49,7 @@ class TickJob:
 
     def parse(self, batch: DataFrame) -> DataFrame:
         """Parse a micro-batch once; it is reused by every output of the batch."""
-        parsed = parse_messages(spread(batch)).withColumn(
+        parsed = parse_messages(spread(batch, "msg_id")).withColumn(
             "reason", F.when(F.spark_partition_id() >= 0, F.col("reason")))
         # Only rejected messages need their raw text downstream; caching the
         # payload of valid ones would hold every (up to 20 KB) message in memory.
