@@ -37,7 +37,7 @@ def change_rate(low: Column, high: Column) -> Column:
 
 
 def trailing_price_range(ticks: DataFrame, tie_order: Sequence[str], window_ms: int = 10_000,
-                         chunk_ms: int = 300_000) -> DataFrame:
+                         chunk_ms: int = 60_000) -> DataFrame:
     """Min, max and count of prices over each tick's trailing frame.
 
     The frame of a tick at time t holds the same symbol's ticks with time in
@@ -82,7 +82,7 @@ def trailing_price_range(ticks: DataFrame, tie_order: Sequence[str], window_ms:
 
 
 def trade_alerts(ticks: DataFrame, tie_order: Sequence[str], large_threshold: int = 50000,
-                 window_ms: int = 10_000, threshold: str = "0.02", chunk_ms: int = 300_000) -> DataFrame:
+                 window_ms: int = 10_000, threshold: str = "0.02", chunk_ms: int = 60_000) -> DataFrame:
     """Large-order and flash-crash alerts from one pass over the ticks.
 
     The framed ticks carry every tick once, so both detectors read the same
@@ -104,7 +104,7 @@ def trade_alerts(ticks: DataFrame, tie_order: Sequence[str], large_threshold: in
 
 
 def flash_crashes(ticks: DataFrame, tie_order: Sequence[str], window_ms: int = 10_000,
-                  threshold: str = "0.02", chunk_ms: int = 300_000) -> DataFrame:
+                  threshold: str = "0.02", chunk_ms: int = 60_000) -> DataFrame:
     """FLASH_CRASH / CRITICAL alert for every tick whose trailing frame holds at
     least two ticks and whose rounded price range exceeds ``threshold``."""
     framed = trailing_price_range(ticks, tie_order, window_ms, chunk_ms)
