@@ -8,6 +8,7 @@ import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 import models
 from tickforge.plans import alerts, csv, store
@@ -216,3 +217,24 @@ def test_history_pages_tile_the_range(spark, data_dir):
     assert pages == [r.id for r in want]
     with pytest.raises(ValueError):
         store.history_klines_page(spark, data_dir, symbol=" ")
+
+
+@pytest.mark.parametrize("minutes", [15, 5, 7])
+def test_recent_klines_equal_rollup_in_window(spark, data_dir, minutes):
+    from tickforge.functions.epoch import interval_label
+    from tickforge.operators.bars import rollup_stored_bars
+    sym = store.busiest_symbol(read_table(spark, data_dir, "kline_store"))
+    lookback = max(minutes * 200 * 60_000, 2 * 3_600_000)
+    for as_of in (AS_OF, AS_OF - 7 * 86_400_000 + 60_000):
+        got = [tuple(r) for r in store.recent_klines(spark, data_dir, minutes=minutes, as_of_ms=as_of).collect()]
+        if minutes == 5:
+            base = store.current_bars(spark, data_dir, "5m").select(
+                "symbol", "open_time", F.col("open_price").alias("open"), F.col("high_price").alias("high"),
+                F.col("low_price").alias("low"), F.col("close_price").alias("close"), "volume", "vwap",
+                "trade_count")
+        else:
+            base = rollup_stored_bars(store.current_bars(spark, data_dir, "1m"), minutes * 60_000,
+                                      interval_label(minutes)).drop("interval", "bars")
+        want = sorted(tuple(r) for r in base.filter(F.col("symbol") == sym).collect()
+                      if as_of - lookback <= ms(r.open_time) <= as_of)
+        assert got == want

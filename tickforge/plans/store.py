@@ -160,12 +160,14 @@ def recent_klines(spark: SparkSession, data_dir: str, symbol: str | None = None,
                         F.col("vwap").cast("decimal(38,8)").alias("vwap"), "trade_count"))
     else:
         width = minutes * 60_000
-        # Only 1m bars of buckets that can reach the window are needed.
+        # Only 1m bars of buckets that can start inside the window are needed,
+        # all of each such bucket (a bucket starting at as_of runs past it).
         first_bucket = (as_of_ms - lookback) - ((as_of_ms - lookback) % width)
+        end_bucket = as_of_ms - (as_of_ms % width) + width
         ones = current_versions(mine.filter(
             (F.col("interval") == "1m")
             & (F.col("open_time") >= F.timestamp_millis(F.lit(first_bucket)))
-            & (F.col("open_time") <= hi)))
+            & (F.col("open_time") < F.timestamp_millis(F.lit(end_bucket)))))
         bars = rollup_stored_bars(ones, width, interval_label(minutes)).select(
             "symbol", "open_time", "open", "high", "low", "close", "volume", "vwap", "trade_count")
     return bars.filter((F.col("open_time") >= lo) & (F.col("open_time") <= hi)).orderBy("open_time")
