@@ -144,3 +144,13 @@ def test_tick_messages_parse_back(spark, data_dir):
         assert obj["timestamp"] == t.ts_ms and obj["trade_id"] == t.trade_id
         assert obj["is_buyer_maker"] is t.is_buyer_maker
         assert " " not in r.value.replace(t.symbol, "").replace(t.trade_id, "")
+
+
+def test_unlisted_symbol_ticks_match_model(spark, data_dir, model_ticks):
+    listed = {r.symbol: r.status for r in read_table(spark, data_dir, "symbol_list").collect()}
+    counts = {}
+    for t in models.first_arrivals(model_ticks):
+        if listed.get(t["symbol"]) != "TRADING":
+            counts[t["symbol"]] = counts.get(t["symbol"], 0) + 1
+    got = {r.symbol: (r.ticks, r.listed) for r in ticks.unlisted_symbol_ticks(spark, data_dir).collect()}
+    assert got == {s: (n, s in listed) for s, n in counts.items()}
