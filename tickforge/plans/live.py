@@ -19,6 +19,7 @@ from tickforge.operators.bars import (arrival_tick_order, expand_widths, multi_w
 from tickforge.operators.dedup import first_arrivals
 from tickforge.operators.watermark import with_arrival_watermark
 from tickforge.plans.ticks import dedup_ticks, normalize_trade_messages
+from tickforge.session import shared_dir
 
 LIVE_WIDTHS = (("1m", INTERVAL_MS["1m"]), ("5m", INTERVAL_MS["5m"]), ("1h", INTERVAL_MS["1h"]))
 WATERMARK_DELAY_MS = 5000
@@ -34,6 +35,7 @@ def watermarked_ticks(spark: SparkSession, data_dir: str, delay_ms: int = WATERM
     # The watermark reads its input in two branches (rows and chunk maxima);
     # a reliable checkpoint of the typed ticks in the shared folder keeps the
     # JSON parse to one pass and cuts the lineage there.
+    shared_dir(spark)
     typed = normalize_trade_messages(spark, data_dir).checkpoint(eager=True)
     valid = with_arrival_watermark(typed)
     ticks = first_arrivals(valid).withColumn("watermark_ms", F.col("max_before") - F.lit(delay_ms))

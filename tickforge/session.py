@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,15 +36,21 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that cut lineage, keep streaming checkpoints or land intermediate
     tables write below it, so the files survive the loss of any executor.
+    A session in local mode (one machine) without the setting gets a new
+    folder of its own; a cluster session without it is an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store or HDFS path) before running jobs "
-            "that need a working folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example an object-store or HDFS path) before running jobs "
+                "that need a working folder")
+        base = tempfile.mkdtemp(prefix="tickforge-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
 
