@@ -238,3 +238,22 @@ def test_recent_klines_equal_rollup_in_window(spark, data_dir, minutes):
         want = sorted(tuple(r) for r in base.filter(F.col("symbol") == sym).collect()
                       if as_of - lookback <= ms(r.open_time) <= as_of)
         assert got == want
+
+
+def test_csv_files_to_report_text(spark, tmp_path):
+    from tickforge.sinks.text import write_lines
+    from tickforge.sources.csv_lines import csv_lines_from_files, parse_csv_lines
+    # Made-up tick files: a BOM header, CRLF ends, a short row, junk numbers.
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_bytes(
+        "﻿timestamp,tradeId,symbol,price,volume\r\n1,T1,BTC/USDT,64000.50,1.5\r\n"
+        "2,T2,BTC/USDT,64100.00,0.8\r\n3,T3,BTC/USDT,N/A,1\r\n4,T4,ETH\r\n".encode())
+    (tmp_path / "in" / "b.csv").write_text("5,T5,BTC/USDT,64300.20,2.0\n6,T6,BTC/USDT,64250.00,1.2,extra\n\n")
+    lines = csv_lines_from_files(spark, str(tmp_path / "in"))
+    assert lines.count() == 8 and lines.select("line_id").distinct().count() == 8
+    parsed = parse_csv_lines(lines)
+    assert parsed.count() == 4
+    report = csv.vwap_report_lines(csv.csv_vwap(parsed))
+    write_lines(report, str(tmp_path / "out"), files=1)
+    text = "".join(p.read_text() for p in (tmp_path / "out").glob("part-*"))
+    assert text == "BTC/USDT\tTotal Volume: 5.50, VWAP: 64178.3909\n"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.functions.display import age_text, amount_text
@@ -78,7 +78,7 @@ def alerts_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("alerts")))
 
 
-def alert_json() -> F.Column:
+def alert_json() -> Column:
     """Alert object of the alerts topic (alert columns in scope)."""
     return json_object(
         ("alertId", json_string(F.col("alert_id"))),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.functions.epoch import INTERVAL_MS, check_minutes, interval_label, iso_utc_millis
@@ -173,7 +173,7 @@ def recent_klines(spark: SparkSession, data_dir: str, symbol: str | None = None,
     return bars.filter((F.col("open_time") >= lo) & (F.col("open_time") <= hi)).orderBy("open_time")
 
 
-def bar_json(interval_ms: F.Column) -> F.Column:
+def bar_json(interval_ms: Column) -> Column:
     """Bar object of the per-interval bar topics (store columns in scope)."""
     open_ms = F.unix_millis("open_time")
     return json_object(
@@ -190,7 +190,7 @@ def bar_json(interval_ms: F.Column) -> F.Column:
         ("tradeCount", json_integer(F.col("trade_count"))))
 
 
-def interval_ms_col() -> F.Column:
+def interval_ms_col() -> Column:
     expr = None
     for label in LIVE_INTERVALS:
         expr = (F.when(F.col("interval") == label, F.lit(INTERVAL_MS[label])) if expr is None
@@ -206,9 +206,9 @@ def publish_kline_json(spark: SparkSession, data_dir: str) -> DataFrame:
                       bar_json(interval_ms_col()).alias("value"))
 
 
-def live_bar_messages(bars: DataFrame, symbols: DataFrame, as_of_ms: int | F.Column) -> DataFrame:
+def live_bar_messages(bars: DataFrame, symbols: DataFrame, as_of_ms: int | Column) -> DataFrame:
     """Push envelopes of the latest closed, unexpired bar per pushed symbol and interval."""
-    as_of = as_of_ms if isinstance(as_of_ms, F.Column) else F.lit(as_of_ms)
+    as_of = as_of_ms if isinstance(as_of_ms, Column) else F.lit(as_of_ms)
     length = interval_ms_col()
     end = F.unix_millis("open_time") + length
     pushed = symbols.filter(F.col("push_enabled")).select("symbol").distinct()

@@ -36,3 +36,18 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
             .select("line_id", "file_name", "line_no", F.get("__f", 0).alias("ts_text"),
                     F.get("__f", 1).alias("trade_id"), F.get("__f", 2).alias("symbol"),
                     "price", "volume"))
+
+
+def csv_lines_from_files(spark, path: str) -> DataFrame:
+    """Raw CSV tick files as (line_id, file_name, line_no, line) rows.
+
+    Each file is read whole (tick files are small, up to about 2000 lines) so
+    line numbers are exact; lines keep everything but the line feed, so a
+    carriage return of a CRLF file stays for the parser to trim.
+    """
+    files = spark.read.text(path, wholetext=True).withColumn("file_name", F.input_file_name())
+    body = F.regexp_replace(F.col("value"), "\\n\\z", "")
+    lines = files.select("file_name", F.posexplode(F.split(body, "\\n", -1)).alias("pos", "line"))
+    return lines.select(
+        F.xxhash64("file_name", "pos").alias("line_id"), "file_name",
+        (F.col("pos") + 1).cast("int").alias("line_no"), "line")
