@@ -15,8 +15,8 @@ float, double, bytes, string) and unions of null with one primitive; codecs
 
 from __future__ import annotations
 
+import hashlib
 import json
-import os
 import struct
 import sys
 import zlib
@@ -75,8 +75,15 @@ def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
     return (result >> 1) ^ -(result & 1), pos
 
 
-def container(records: list[bytes], schema: dict, sync: bytes, codec: str = "null") -> bytes:
+def content_sync(records: list[bytes]) -> bytes:
+    """A 16-byte sync marker derived from the records, so that re-encoding the
+    same records (a retried task) yields the same bytes."""
+    return hashlib.md5(b"".join(records)).digest()
+
+
+def container(records: list[bytes], schema: dict, sync: bytes | None = None, codec: str = "null") -> bytes:
     """One object container holding the already-encoded ``records`` in one block."""
+    sync = sync if sync is not None else content_sync(records)
     meta = {"avro.schema": json.dumps(schema, separators=(",", ":")).encode(), "avro.codec": codec.encode()}
     head = MAGIC + _long(len(meta)) + b"".join(_string(k) + _long(len(v)) + v for k, v in meta.items())
     head += _long(0) + sync
@@ -175,8 +182,7 @@ def encode_tick_containers(ticks: DataFrame, codec: str = "null") -> DataFrame:
     @F.pandas_udf(BinaryType())
     def encode(symbol: pd.Series, price: pd.Series, quantity: pd.Series, ts: pd.Series,
                trade_id: pd.Series, maker: pd.Series) -> pd.Series:
-        sync = os.urandom(16)
-        return pd.Series([container([tick_record(s, p, q, t, i, m)], TICK_SCHEMA, sync, codec)
+        return pd.Series([container([tick_record(s, p, q, t, i, m)], TICK_SCHEMA, codec=codec)
                           for s, p, q, t, i, m in zip(symbol, price, quantity, ts, trade_id, maker)])
 
     value = encode(F.col("symbol"), F.col("price").cast("string"), F.col("quantity").cast("string"),
