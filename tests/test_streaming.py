@@ -118,3 +118,24 @@ def test_bar_push_trigger_delivers_envelopes(spark, sf001):
         query.stop()
     assert len(delivered) >= 2
     assert delivered[0][1] == ["symbol", "interval", "open_time", "message"]
+
+
+def test_large_batches_are_cut_into_ordered_steps(spark, sf001):
+    """A tiny step budget forces many steps per micro-batch; results are unchanged."""
+    work = tempfile.mkdtemp(prefix="steps-")
+    job = TickJob(out_dir=os.path.join(work, "out"), max_rows_per_step=4000)
+    run_available(spark, job, stream_table(spark, sf001, "trade_messages"), os.path.join(work, "checkpoint"))
+    steps = {r.batch_id for r in spark.read.parquet(job.path("ticks")).select("batch_id").distinct().collect()}
+    assert len(steps) >= 3
+    got = {tuple(r) for r in committed_ticks(spark, job).collect()}
+    assert got == {tuple(r) for r in ticks.dedup_ticks(spark, sf001).collect()}
+    raw = read_table(spark, sf001, "trade_messages").collect()
+    valid = []
+    for r in raw:
+        reason, t = models.parse_message(r.payload)
+        if reason is None:
+            t.update(msg_id=r.msg_id, received_at=r.received_at)
+            valid.append(t)
+    crash = {(a.symbol, a.trade_id): a.change_rate for a in committed_alerts(spark, job).collect()
+             if a.alert_type == "FLASH_CRASH"}
+    assert crash == models.arrival_flash_crash(models.first_arrivals(valid))
