@@ -80,3 +80,32 @@ def test_publish_to_message_table(spark, sf001):
     path = os.path.join(tempfile.mkdtemp(prefix="topics-"), "messages")
     publish(publish_alert_json(spark, sf001), table_path=path)
     assert spark.read.parquet(path).filter(F.col("topic") == "alerts").count() > 0
+
+
+def test_upsert_bars_rewrites_only_touched_partitions(spark, sf001):
+    import time
+
+    from tickforge.plans.live import replay_bars_from_messages
+    from tickforge.sinks.bar_store import upsert_bars
+    path = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "bars")
+    bars = (replay_bars_from_messages(spark, sf001)
+            .select("symbol", "interval", "open_time", F.col("open").alias("open_price"),
+                    F.col("high").alias("high_price"), F.col("low").alias("low_price"),
+                    F.col("close").alias("close_price"), "volume", "vwap", "trade_count"))
+    upsert_bars(bars, path)
+    first = {tuple(r) for r in spark.read.parquet(path).drop("source").collect()}
+    assert len(first) == bars.count()
+    day = bars.select(F.min("open_time")).first()[0].date()
+    files_before = {f: os.path.getmtime(os.path.join(dp, f)) for dp, _, fs in os.walk(path) for f in fs
+                    if f.endswith(".parquet") and f"open_date={day}" not in dp}
+    time.sleep(1)
+    one_day = bars.filter(F.to_date("open_time") == F.lit(day)).withColumn("trade_count", F.col("trade_count") + 1)
+    upsert_bars(one_day, path)
+    upsert_bars(one_day, path)
+    after = spark.read.parquet(path)
+    assert after.count() == len(first)
+    changed = after.filter(F.col("source") == "ticks").filter(F.to_date("open_time") == F.lit(day))
+    assert changed.count() == one_day.count()
+    files_after = {f: os.path.getmtime(os.path.join(dp, f)) for dp, _, fs in os.walk(path) for f in fs
+                   if f.endswith(".parquet") and f"open_date={day}" not in dp}
+    assert files_after == files_before
