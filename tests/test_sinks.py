@@ -109,3 +109,16 @@ def test_upsert_bars_rewrites_only_touched_partitions(spark, sf001):
     files_after = {f: os.path.getmtime(os.path.join(dp, f)) for dp, _, fs in os.walk(path) for f in fs
                    if f.endswith(".parquet") and f"open_date={day}" not in dp}
     assert files_after == files_before
+
+
+def test_archive_and_replay_upserts_compose(spark, sf001):
+    from tickforge.plans.live import replay_into_store
+    from tickforge.plans.store import upsert_archive_bars
+    path = os.path.join(tempfile.mkdtemp(prefix="store-"), "bars")
+    upsert_archive_bars(spark, sf001, path)
+    n = spark.read.parquet(path).count()
+    upsert_archive_bars(spark, sf001, path)
+    assert spark.read.parquet(path).count() == n
+    replay_into_store(spark, sf001, path)
+    keys = spark.read.parquet(path).select("symbol", "interval", "open_time")
+    assert keys.count() == keys.distinct().count() >= n

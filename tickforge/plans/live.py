@@ -90,3 +90,13 @@ def replay_bars_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """1m, 5m and 1h bars from every deduplicated tick, late ones included (backfill)."""
     ticks = dedup_ticks(spark, data_dir)
     return multi_width_bars(ticks, LIVE_WIDTHS, arrival_tick_order(ticks))
+
+
+def replay_into_store(spark: SparkSession, data_dir: str, store_path: str) -> None:
+    """Backfill: upsert the replayed 1m/5m/1h bars into the bar table at ``store_path``."""
+    from tickforge.sinks.bar_store import upsert_bars
+    bars = replay_bars_from_messages(spark, data_dir)
+    upsert_bars(bars.select("symbol", "interval", "open_time", F.col("open").alias("open_price"),
+                            F.col("high").alias("high_price"), F.col("low").alias("low_price"),
+                            F.col("close").alias("close_price"), "volume", "vwap", "trade_count"),
+                store_path)

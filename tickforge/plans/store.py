@@ -294,3 +294,10 @@ def bar_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
             .filter(F.col("status").isNotNull())
             .select(*key, "status",
                     F.when(F.col("status") == "differs", mismatched).alias("mismatched")))
+
+
+def upsert_archive_bars(spark: SparkSession, data_dir: str, store_path: str) -> None:
+    """Recompute 1m/5m/1h/1d bars from the archive and upsert them into the bar
+    table at ``store_path``, rewriting only the partitions they touch."""
+    from tickforge.sinks.bar_store import upsert_bars
+    upsert_bars(recomputed_store_bars(spark, data_dir), store_path)
