@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.functions.epoch import utc_date
-from tickforge.operators.bars import arrival_tick_order, finish_bars, partial_bars, rollup_partials
+from tickforge.operators.bars import arrival_tick_order, expand_widths, partial_bars, rollup_expanded
 from tickforge.operators.dedup import first_arrivals
 from tickforge.operators.latest import top_n_per_key
 from tickforge.operators.watermark import with_arrival_watermark
@@ -79,16 +79,27 @@ class LiveJob(TickJob):
 
     def _bars(self, spark: SparkSession, clean: DataFrame, batch_id: int) -> None:
         watermark = F.col("max_before") - F.lit(self.delay_ms)
-        parts = None
-        for label, width in LIVE_WIDTHS:
-            late = F.coalesce(window_end(F.col("ts_ms"), width) <= watermark, F.lit(False))
-            kept = clean.filter(~late)
-            p = (partial_bars(kept, width, arrival_tick_order(kept))
-                 .withColumn("interval", F.lit(label))
+        late = [F.coalesce(window_end(F.col("ts_ms"), width) <= watermark, F.lit(False)).cast("int")
+                for _, width in LIVE_WIDTHS]
+        # Lateness class 0..3 (late for 1h => late for 5m => late for 1m): one
+        # aggregation of 1m partials per class, expanded to the widths that
+        # keep each class and rolled up once.
+        kept = clean.withColumn("__class", late[0] + late[1] + late[2]).filter(F.col("__class") < 3)
+        order = arrival_tick_order(kept)
+        fine = partial_bars(kept.withColumn("symbol", F.struct("symbol", "__class")), LIVE_WIDTHS[0][1], order)
+        fine = fine.withColumn("__class", F.col("symbol.__class")).withColumn("symbol", F.col("symbol.symbol"))
+        max_class = F.when(F.col("interval") == "1m", 0).when(F.col("interval") == "5m", 1).otherwise(2)
+        expanded = expand_widths(fine, LIVE_WIDTHS).filter(F.col("__class") <= max_class).drop("__class")
+        parts = (expanded.groupBy("interval", "__width", "symbol", "bucket_ms")
+                 .agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                      F.max("high").alias("high"), F.min("low").alias("low"),
+                      F.sum("volume").cast("decimal(38,8)").alias("volume"),
+                      F.sum("turnover").cast("decimal(38,16)").alias("turnover"),
+                      F.sum("trade_count").alias("trade_count"))
                  .withColumn("open_date", utc_date(F.col("bucket_ms"))))
-            parts = p if parts is None else parts.unionByName(p)
         partials_path = self.path("bar_partials")
-        (parts.withColumn("batch_id", F.lit(batch_id))
+        # Bars are small: one task per (interval, day) folder keeps files few.
+        (parts.withColumn("batch_id", F.lit(batch_id)).repartition("interval", "open_date")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("interval", "open_date", "batch_id").parquet(partials_path))
         mine = spark.read.parquet(partials_path).filter(F.col("batch_id") == batch_id)
@@ -96,42 +107,39 @@ class LiveJob(TickJob):
                    mine.select("interval", "open_date").distinct().collect()]
         if not touched:
             return
-        merged = None
-        for label, width in LIVE_WIDTHS:
-            dates = [d for i, d in touched if i == label]
-            if not dates:
-                continue
-            history = (spark.read.parquet(partials_path)
-                       .filter((F.col("interval") == label) & F.col("open_date").isin(*dates)
-                               & (F.col("batch_id") <= batch_id))
-                       .drop("interval", "open_date", "batch_id"))
-            bars = finish_bars(rollup_partials(history, width), width, label)
-            merged = bars if merged is None else merged.unionByName(bars)
-        bars_path = self.path("bars")
-        (merged.withColumn("open_date", utc_date(F.unix_millis("open_time")))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("interval", "open_date").parquet(bars_path))
-
-        touched_keys = mine.select("interval", "symbol", "bucket_ms").distinct()
-        current = (spark.read.parquet(bars_path)
-                   .withColumn("bucket_ms", F.unix_millis("open_time"))
-                   .join(touched_keys, ["interval", "symbol", "bucket_ms"], "left_semi")
-                   .select(*BAR_COLUMNS))
-        store_cols = current.select(
-            "symbol", "interval", "open_time", F.col("open").alias("open_price"),
-            F.col("high").alias("high_price"), F.col("low").alias("low_price"),
-            F.col("close").alias("close_price"), "volume", "vwap", "trade_count")
-        write_batch(store_cols.select(F.concat(F.lit("kline-"), F.col("interval")).alias("topic"),
-                                      bar_json(interval_ms_col()).alias("value")),
-                    self.path("bars_topic"), batch_id)
-        previous = read_last_before(spark, self.path("latest_bar"), batch_id)
-        candidates = store_cols
-        if previous is not None:
-            candidates = candidates.unionByName(previous.select(*store_cols.columns))
-        latest = top_n_per_key(candidates, ["symbol", "interval"], [F.col("open_time").desc()], 1)
-        write_batch(latest.withColumn("store_key", F.concat(F.lit("kline:"), F.col("symbol"), F.lit(":"),
-                                                            F.col("interval"), F.lit(":latest"))),
-                    self.path("latest_bar"), batch_id)
+        cond = None
+        for interval, day in touched:
+            c = (F.col("interval") == interval) & (F.col("open_date") == F.lit(day))
+            cond = c if cond is None else (cond | c)
+        history = (spark.read.parquet(partials_path).filter(cond & (F.col("batch_id") <= batch_id))
+                   .drop("open_date", "batch_id"))
+        merged = rollup_expanded(history).persist()
+        try:
+            bars_path = self.path("bars")
+            (merged.withColumn("open_date", utc_date(F.unix_millis("open_time")))
+             .repartition("interval", "open_date")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("interval", "open_date").parquet(bars_path))
+            touched_keys = mine.select("interval", "symbol", F.col("bucket_ms")).distinct()
+            current = (merged.withColumn("bucket_ms", F.unix_millis("open_time"))
+                       .join(touched_keys, ["interval", "symbol", "bucket_ms"], "left_semi"))
+            store_cols = current.select(
+                "symbol", "interval", "open_time", F.col("open").alias("open_price"),
+                F.col("high").alias("high_price"), F.col("low").alias("low_price"),
+                F.col("close").alias("close_price"), "volume", "vwap", "trade_count")
+            write_batch(store_cols.select(F.concat(F.lit("kline-"), F.col("interval")).alias("topic"),
+                                          bar_json(interval_ms_col()).alias("value")),
+                        self.path("bars_topic"), batch_id)
+            previous = read_last_before(spark, self.path("latest_bar"), batch_id)
+            candidates = store_cols
+            if previous is not None:
+                candidates = candidates.unionByName(previous.select(*store_cols.columns))
+            latest = top_n_per_key(candidates, ["symbol", "interval"], [F.col("open_time").desc()], 1)
+            write_batch(latest.withColumn("store_key", F.concat(F.lit("kline:"), F.col("symbol"), F.lit(":"),
+                                                                F.col("interval"), F.lit(":latest"))),
+                        self.path("latest_bar"), batch_id)
+        finally:
+            merged.unpersist()
 
 
 def committed_bars(spark: SparkSession, job: LiveJob) -> DataFrame:
