@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a reference table that is shipped whole to every task.
+# Largest row count of a lookup table that is shipped whole to every task.
 BROADCAST_ROW_LIMIT = 200_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only when its row count is at most ``max_rows``.
 
-    The count runs on the (small, reference) table itself; above the limit the
+    The count runs on the (small, lookup) table itself; above the limit the
     join is left to the planner (sort-merge or adaptive broadcast).
     """
     if df.limit(max_rows + 1).count() <= max_rows:
