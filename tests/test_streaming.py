@@ -139,3 +139,13 @@ def test_large_batches_are_cut_into_ordered_steps(spark, sf001):
     crash = {(a.symbol, a.trade_id): a.change_rate for a in committed_alerts(spark, job).collect()
              if a.alert_type == "FLASH_CRASH"}
     assert crash == models.arrival_flash_crash(models.first_arrivals(valid))
+
+
+def test_valid_ticks_table_partitioned_by_trade_date(spark, sf001):
+    work = tempfile.mkdtemp(prefix="valid-")
+    job = TickJob(out_dir=os.path.join(work, "out"), alerts=False)
+    run_available(spark, job, stream_table(spark, sf001, "trade_messages"), os.path.join(work, "checkpoint"))
+    folders = [f for f in os.listdir(job.path("valid")) if not f.startswith(("_", "."))]
+    assert folders and all(f.startswith("trade_date=") for f in folders)
+    got = spark.read.parquet(job.path("valid")).select("msg_id")
+    assert got.count() == ticks.normalize_trade_messages(spark, sf001).count() == got.distinct().count()

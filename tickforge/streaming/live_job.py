@@ -47,6 +47,7 @@ class LiveJob(TickJob):
                     .select("msg_id", "received_at", "msg_key", "payload", "reason"),
                     self.path("rejects"), batch_id)
         valid = parsed.filter(F.col("reason").isNull()).select(*TICK_COLUMNS)
+        self._write_valid(valid, batch_id)
 
         carried = read_last_before(spark, self.path("watermark"), batch_id)
         carry = carried.first()["max_ts"] if carried is not None else None

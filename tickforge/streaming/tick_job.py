@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickforge.functions.epoch import utc_date
 from tickforge.operators.alerts import large_orders
 from tickforge.operators.arrival_state import arrival_flash_crash, flash_alert_rows, state_rows
 from tickforge.operators.dedup import first_arrivals
@@ -102,7 +103,9 @@ class TickJob:
         write_batch(parsed.filter(F.col("reason").isNotNull())
                     .select("msg_id", "received_at", "msg_key", "payload", "reason"),
                     self.path("rejects"), batch_id)
-        fresh = first_arrivals(parsed.filter(F.col("reason").isNull()).select(*TICK_COLUMNS))
+        valid = parsed.filter(F.col("reason").isNull()).select(*TICK_COLUMNS)
+        self._write_valid(valid, batch_id)
+        fresh = first_arrivals(valid)
         seen = read_before(spark, self.path("ticks"), batch_id)
         if seen is not None:
             fresh = fresh.join(seen.select("symbol", "trade_id"), ["symbol", "trade_id"], "left_anti")
@@ -110,6 +113,14 @@ class TickJob:
         if self.alerts:
             self._alerts(spark, batch_id)
 
+    def _write_valid(self, valid: DataFrame, batch_id: int) -> None:
+        """All valid ticks, repeats included, partitioned by UTC trade date; a
+        retried batch overwrites only its own (date, batch) folders."""
+        (valid.withColumn("trade_date", utc_date(F.col("ts_ms"))).withColumn("batch_id", F.lit(batch_id))
+         .repartition("trade_date")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("trade_date", "batch_id").parquet(self.path("valid")))
+
     def _alerts(self, spark: SparkSession, batch_id: int) -> None:
         clean = spark.read.parquet(self.path("ticks")).filter(F.col("batch_id") == batch_id)
         state = read_last_before(spark, self.path("flash_state"), batch_id)
