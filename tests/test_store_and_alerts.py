@@ -257,3 +257,11 @@ def test_csv_files_to_report_text(spark, tmp_path):
     write_lines(report, str(tmp_path / "out"), files=1)
     text = "".join(p.read_text() for p in (tmp_path / "out").glob("part-*"))
     assert text == "BTC/USDT\tTotal Volume: 5.50, VWAP: 64178.3909\n"
+
+
+def test_widen_keeps_values_beyond_declared_precision(spark, sf001):
+    from tickforge.functions.decimals import widen
+    store_rows = read_table(spark, sf001, "kline_store").filter(F.col("volume") > 10**10)
+    rows = store_rows.select("volume", widen(F.col("volume")).alias("w")).collect()
+    assert rows and all(r.w == r.volume for r in rows)
+    assert store_rows.select(widen(F.col("volume")).alias("w")).schema["w"].dataType.simpleString() == "decimal(38,8)"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickforge.functions.decimals import widen
 from tickforge.functions.epoch import INTERVAL_MS, check_minutes, interval_label, iso_utc_millis
 from tickforge.functions.jsontext import json_decimal, json_integer, json_object, json_string
 from tickforge.operators.alerts import cooldown, vwap_divergence
@@ -57,7 +58,7 @@ def interval_completeness_check(spark: SparkSession, data_dir: str) -> DataFrame
                  F.count(F.when(is5, 1)).alias("bars_5m"),
                  F.count(F.when(is1, 1)).alias("bars_1m")))
     hours = cur.filter(F.col("interval") == "1h").select(
-        "symbol", "open_time", F.col("volume").cast("decimal(38,8)").alias("volume_1h"),
+        "symbol", "open_time", widen(F.col("volume")).alias("volume_1h"),
         F.col("trade_count").alias("count_1h"))
     out = hours.join(sums, ["symbol", "open_time"], "left").select(
         "symbol", "open_time", "volume_1h",
@@ -156,8 +157,8 @@ def recent_klines(spark: SparkSession, data_dir: str, symbol: str | None = None,
                 .select("symbol", "open_time", F.col("open_price").alias("open"),
                         F.col("high_price").alias("high"), F.col("low_price").alias("low"),
                         F.col("close_price").alias("close"),
-                        F.col("volume").cast("decimal(38,8)").alias("volume"),
-                        F.col("vwap").cast("decimal(38,8)").alias("vwap"), "trade_count"))
+                        widen(F.col("volume")).alias("volume"),
+                        widen(F.col("vwap")).alias("vwap"), "trade_count"))
     else:
         width = minutes * 60_000
         # Only 1m bars of buckets that can start inside the window are needed,
@@ -272,8 +273,8 @@ def kline_upsert_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     old = (kline_store_current(spark, data_dir)
            .select("symbol", "interval", "open_time",
                    *[F.col(b) for _, b in BAR_VALUE_COLUMNS])
-           .withColumn("volume", F.col("volume").cast("decimal(38,8)"))
-           .withColumn("vwap", F.col("vwap").cast("decimal(38,8)")))
+           .withColumn("volume", widen(F.col("volume")))
+           .withColumn("vwap", widen(F.col("vwap"))))
     return merge_bars(old, new)
 
 
