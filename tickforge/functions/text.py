@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 # no-break space, ogham space mark, en quad through hair space, line separator,
 # paragraph separator, narrow no-break space, medium mathematical space,
 # ideographic space).
-UNICODE_SPACE_CLASS = (
-    "[\\t\\n\\x{0B}\\f\\r\\x{1C}-\\x{1F} \\x{85}\\x{A0}\\x{1680}"
-    "\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]")
+UNICODE_SPACE_CODES = ([0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680]
+                       + list(range(0x2000, 0x200B)) + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+UNICODE_SPACE = "".join(chr(c) for c in UNICODE_SPACE_CODES)
 
 
 def strip_unicode_space(col: Column) -> Column:
-    """Remove Unicode white space from both ends of a string."""
-    pattern = f"^{UNICODE_SPACE_CLASS}+|{UNICODE_SPACE_CLASS}+$"
-    return F.regexp_replace(col, pattern, "")
+    """Remove Unicode white space from both ends of a string (one pass, no regex)."""
+    return F.btrim(col, F.lit(UNICODE_SPACE))
 
 
 def strip_control(col: Column) -> Column:
