@@ -14,7 +14,7 @@ computed level by level:
 
 Steps 2 and 3 work on one row per chunk, so their size depends on the time
 span, not on the row count; the per-chunk result is joined back on the chunk
-key, which adaptive execution broadcasts when it is small.
+key with a sort-merge join that reuses the rows' existing partitioning.
 """
 
 from __future__ import annotations
@@ -44,6 +44,9 @@ def with_arrival_watermark(df: DataFrame, arrival: str = "received_at", tie: str
         Window.orderBy("__coarse").rowsBetween(before, -1))).drop("__cm")
     prior = (fine.join(coarse, "__coarse")
              .select("__fine", F.greatest("__prior_in_coarse", "__prior_coarse").alias("__prior")))
-    return (staged.join(prior, "__fine")
+    # The rows are already hash-partitioned and sorted on __fine by the window
+    # above, so a sort-merge join shuffles only the small per-chunk side; its
+    # size grows with the time span, so it is never broadcast unchecked.
+    return (staged.join(prior.hint("merge"), "__fine")
             .withColumn(out, F.greatest("__in_fine", "__prior"))
             .drop("__fine", "__coarse", "__in_fine", "__prior"))
