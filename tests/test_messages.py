@@ -154,3 +154,24 @@ def test_unlisted_symbol_ticks_match_model(spark, data_dir, model_ticks):
             counts[t["symbol"]] = counts.get(t["symbol"], 0) + 1
     got = {r.symbol: (r.ticks, r.listed) for r in ticks.unlisted_symbol_ticks(spark, data_dir).collect()}
     assert got == {s: (n, s in listed) for s, n in counts.items()}
+
+
+def test_latency_percentiles_within_rank_tolerance(spark, data_dir, model_ticks):
+    import math
+    from tickforge.plans import monitoring
+    per_minute = {}
+    for t in model_ticks:
+        arrival = int(t["received_at"].timestamp() * 1000)
+        per_minute.setdefault(arrival - arrival % 60000, []).append(arrival - t["ts_ms"])
+    got = {int(r.minute_start.timestamp() * 1000): r for r in monitoring.latency_percentiles(spark, data_dir).collect()}
+    assert set(got) == set(per_minute)
+    for minute, lats in per_minute.items():
+        lats.sort()
+        r = got[minute]
+        n = len(lats)
+        assert r.ticks == n and r.max_ms == lats[-1]
+        slack = max(1, math.floor(0.01 * n))
+        for q, v in ((0.5, r.p50_ms), (0.95, r.p95_ms), (0.99, r.p99_ms)):
+            want = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(lats) if x == v]
+            assert ranks and min(abs(k - want) for k in ranks) <= slack, (minute, q, v)
