@@ -10,7 +10,7 @@ replay bars with nothing dropped for backfill.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.functions.epoch import INTERVAL_MS, floor_ms
@@ -25,7 +25,7 @@ LIVE_WIDTHS = (("1m", INTERVAL_MS["1m"]), ("5m", INTERVAL_MS["5m"]), ("1h", INTE
 WATERMARK_DELAY_MS = 5000
 
 
-def window_end(ts_ms: F.Column, width_ms: int) -> F.Column:
+def window_end(ts_ms: Column, width_ms: int) -> Column:
     return floor_ms(ts_ms, width_ms) + F.lit(width_ms)
 
 
