@@ -39,3 +39,16 @@ def test_damaged_containers_are_rejected():
     assert decode_container(b"not avro") is None
     assert decode_container(None) is None
     assert decode_container(container([], TICK_SCHEMA, os.urandom(16))) == []
+
+
+def test_container_files_on_disk_are_read_back(spark, tmp_path):
+    from tickforge.sources.avro import read_tick_container_files
+    # Made-up ticks written as two container files.
+    (tmp_path / "a.avro").write_bytes(container([tick_record("AUSDX", "1.25000000", "3.00000000", 1000, "1", True)],
+                                                TICK_SCHEMA))
+    (tmp_path / "b.avro").write_bytes(container([tick_record("BUSDX", "2.50000000", "1.00000000", 2000, "7", False),
+                                                 tick_record("BUSDX", "2.60000000", "1.00000000", 3000, "8", False)],
+                                                TICK_SCHEMA, codec="deflate"))
+    rows = read_tick_container_files(spark, str(tmp_path)).collect()
+    assert sorted((r.symbol, r.trade_id, r.ts_ms, str(r.price)) for r in rows) == [
+        ("AUSDX", "1", 1000, "1.25000000"), ("BUSDX", "7", 2000, "2.50000000"), ("BUSDX", "8", 3000, "2.60000000")]

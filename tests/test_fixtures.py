@@ -147,3 +147,23 @@ def test_property_bars_dedup_flash_match_models(spark, rows):
              flash_crashes(kept, ["received_at", "msg_id"], chunk_ms=20_000).collect()}
     want_crash = {k[1]: v for k, v in models.flash_crash_frames(models.first_arrivals(plain)).items()}
     assert crash == want_crash
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(tick, min_size=1, max_size=40), st.integers(min_value=0, max_value=40))
+def test_property_arrival_walk_with_carried_state(spark, rows, cut):
+    from tickforge.operators.arrival_state import arrival_flash_crash, flash_alert_rows, state_rows
+    data = [(p, q, ts, f"t{i}", ts + lag) for i, (p, q, ts, _, lag) in enumerate(rows)]
+    df = ticks_df(spark, data)
+    plain = [dict(symbol="BTCUSDT", price=Decimal(str(p)), quantity=Decimal(str(q)), ts_ms=ts, trade_id=tid,
+                  msg_id=i + 1, received_at=T0 + dt.timedelta(milliseconds=arr))
+             for i, (p, q, ts, tid, arr) in enumerate(data)]
+    order = sorted(plain, key=lambda t: (t["received_at"], t["msg_id"]))
+    first_ids = {t["msg_id"] for t in order[:cut]}
+    one = df.filter(F.col("msg_id").isin(list(first_ids) or [-1]))
+    two = df.filter(~F.col("msg_id").isin(list(first_ids) or [-1]))
+    walked1 = arrival_flash_crash(one, None).cache()
+    walked2 = arrival_flash_crash(two, state_rows(walked1))
+    got = {r.trade_id: r.change_rate for w in (walked1, walked2) for r in flash_alert_rows(w).collect()}
+    want = {k[1]: v for k, v in models.arrival_flash_crash(plain).items()}
+    assert got == want

@@ -226,3 +226,24 @@ def decode_tick_containers(containers: DataFrame, content: str = "content") -> D
 
 def undecodable(containers: DataFrame, content: str = "content") -> DataFrame:
     return containers.filter(decoded_records(F.col(content)).isNull())
+
+
+def read_tick_container_files(spark, path: str) -> DataFrame:
+    """Typed ticks from landed Avro container files under ``path``.
+
+    Uses ``spark-avro`` when it is on the classpath; otherwise reads the files
+    with the binary file source (one row per file) and decodes them here.
+    """
+    try:
+        rows = spark.read.format("avro").load(path)
+    except Exception as exc:
+        if "avro" not in str(exc).lower():
+            raise
+        files = spark.read.format("binaryFile").load(path).select("path", "content")
+        return decode_tick_containers(files)
+    return rows.select(
+        F.lit(None).cast("string").alias("path"), F.lit(None).cast("int").alias("record_no"), "symbol",
+        F.col("price").try_cast("decimal(18,8)").alias("price"),
+        F.col("quantity").try_cast("decimal(18,8)").alias("quantity"),
+        F.col("timestamp").alias("ts_ms"), F.timestamp_millis("timestamp").alias("event_time"),
+        "trade_id", "is_buyer_maker")
