@@ -24,14 +24,13 @@ from pyspark.sql import functions as F
 
 from tickforge.functions.epoch import utc_date
 from tickforge.operators.bars import arrival_tick_order, expand_widths, partial_bars, rollup_expanded
-from tickforge.operators.dedup import first_arrivals
 from tickforge.operators.latest import top_n_per_key
 from tickforge.operators.watermark import with_arrival_watermark
 from tickforge.plans.live import LIVE_WIDTHS, WATERMARK_DELAY_MS, window_end
 from tickforge.plans.store import bar_json, interval_ms_col
 from tickforge.schemas import BAR_COLUMNS, TICK_COLUMNS
 from tickforge.sinks.archive import archive_rows, split_writable
-from tickforge.sinks.versions import read_before, read_last_before, write_batch
+from tickforge.sinks.versions import read_last_before, write_batch
 from tickforge.streaming.tick_job import TickJob
 
 
@@ -54,11 +53,7 @@ class LiveJob(TickJob):
         marked = with_arrival_watermark(valid)
         if carry is not None:
             marked = marked.withColumn("max_before", F.greatest(F.col("max_before"), F.lit(carry)))
-        fresh = first_arrivals(marked)
-        seen = read_before(spark, self.path("ticks"), batch_id)
-        if seen is not None:
-            fresh = fresh.join(seen.select("symbol", "trade_id"), ["symbol", "trade_id"], "left_anti")
-        write_batch(fresh, self.path("ticks"), batch_id)
+        self._dedup(spark, marked, batch_id)
         batch_max = valid.agg(F.max("ts_ms").alias("m")).first()["m"]
         new_carry = max(v for v in (carry, batch_max) if v is not None) if (carry or batch_max) else None
         write_batch(spark.createDataFrame([(new_carry,)], "max_ts bigint"), self.path("watermark"), batch_id)

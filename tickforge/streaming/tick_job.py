@@ -21,7 +21,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,7 +31,7 @@ from tickforge.operators.arrival_state import arrival_flash_crash, flash_alert_r
 from tickforge.operators.dedup import first_arrivals
 from tickforge.plans.alerts import alert_json, latest_alerts
 from tickforge.schemas import ALERT_COLUMNS, TICK_COLUMNS
-from tickforge.sinks.versions import read_before, read_last_before, write_batch
+from tickforge.sinks.versions import read_last_before, write_batch
 from tickforge.sources.messages import parse_messages
 from tickforge.sources.tables import spread
 
@@ -105,14 +105,33 @@ class TickJob:
                     self.path("rejects"), batch_id)
         valid = parsed.filter(F.col("reason").isNull()).select(*TICK_COLUMNS)
         self._write_valid(valid, batch_id)
-        fresh = first_arrivals(valid)
-        seen = read_before(spark, self.path("ticks"), batch_id)
-        if seen is not None:
-            fresh = fresh.join(seen.select("symbol", "trade_id"), ["symbol", "trade_id"], "left_anti")
-        write_batch(fresh, self.path("ticks"), batch_id)
+        self._dedup(spark, valid, batch_id)
         if self.alerts:
             self._alerts(spark, batch_id)
 
+    def _dedup(self, spark: SparkSession, valid: DataFrame, batch_id: int) -> None:
+        """Insert-only merge of the batch's first arrivals into the clean tick table.
+
+        The table is laid out by trade-id block (ids are numbered per symbol,
+        so a batch's keys fall into few blocks; other ids share block -1) and
+        then by batch.  Only the history blocks this batch touches are read, so
+        the check grows with the batch, not with the whole key history.
+        """
+        path = self.path("ticks")
+        fresh = first_arrivals(valid).withColumn("id_block", id_block(F.col("trade_id"))).persist()
+        try:
+            if table_exists(spark, path):
+                blocks = [r["id_block"] for r in fresh.select("id_block").distinct().collect()]
+                seen = (spark.read.parquet(path)
+                        .filter((F.col("batch_id") < batch_id) & F.col("id_block").isin(blocks))
+                        .select("symbol", "trade_id", "id_block"))
+                fresh = fresh.join(seen, ["symbol", "trade_id", "id_block"], "left_anti")
+            (fresh.withColumn("batch_id", F.lit(batch_id)).repartition("id_block")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("id_block", "batch_id").parquet(path))
+        finally:
+            fresh.unpersist()
+
     def _write_valid(self, valid: DataFrame, batch_id: int) -> None:
         """All valid ticks, repeats included, partitioned by UTC trade date; a
         retried batch overwrites only its own (date, batch) folders."""
@@ -142,6 +161,21 @@ class TickJob:
         write_batch(latest_alerts(candidates), self.path("latest_alert"), batch_id)
 
 
+ID_BLOCK = 1_000_000
+
+
+def id_block(trade_id: Column) -> Column:
+    """Block of a numeric trade id (ids // 1 000 000); -1 for any other id."""
+    numeric = trade_id.rlike("^[0-9]{1,18}$")
+    return F.when(numeric, F.floor(trade_id.cast("bigint") / F.lit(ID_BLOCK))).otherwise(F.lit(-1)).cast("long")
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def start(job: TickJob, messages: DataFrame, checkpoint_dir: str,
           trigger: dict | None = None) -> StreamingQuery:
     """Start the tick job on a streaming DataFrame of raw messages."""
