@@ -126,7 +126,9 @@ class TickJob:
                         .filter((F.col("batch_id") < batch_id) & F.col("id_block").isin(blocks))
                         .select("symbol", "trade_id", "id_block"))
                 fresh = fresh.join(seen, ["symbol", "trade_id", "id_block"], "left_anti")
-            (fresh.withColumn("batch_id", F.lit(batch_id)).repartition("id_block")
+            # No repartition by block: a batch falls into few blocks, and
+            # clustering on them would put the whole batch in a few tasks.
+            (fresh.withColumn("batch_id", F.lit(batch_id))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("id_block", "batch_id").parquet(path))
         finally:
@@ -136,7 +138,6 @@ class TickJob:
         """All valid ticks, repeats included, partitioned by UTC trade date; a
         retried batch overwrites only its own (date, batch) folders."""
         (valid.withColumn("trade_date", utc_date(F.col("ts_ms"))).withColumn("batch_id", F.lit(batch_id))
-         .repartition("trade_date")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("trade_date", "batch_id").parquet(self.path("valid")))
 
