@@ -265,3 +265,17 @@ def test_widen_keeps_values_beyond_declared_precision(spark, sf001):
     rows = store_rows.select("volume", widen(F.col("volume")).alias("w")).collect()
     assert rows and all(r.w == r.volume for r in rows)
     assert store_rows.select(widen(F.col("volume")).alias("w")).schema["w"].dataType.simpleString() == "decimal(38,8)"
+
+
+def test_latest_lookups(spark, data_dir, current):
+    from tickforge.plans.serving import latest_alert, latest_bar
+    table = store.latest_kline_upsert(spark, data_dir, written_at_ms=AS_OF)
+    sym, itv = next((k[0], k[1]) for k in current if k[1] == "1m")
+    hit = latest_bar(table, sym, itv, now_ms=AS_OF + 59_000).collect()
+    assert len(hit) == 1 and hit[0].symbol == sym and hit[0].interval == itv
+    assert latest_bar(table, sym, itv, now_ms=AS_OF + 60_000).count() == 0
+    alerts_table = alerts.latest_alert_per_symbol(spark, data_dir)
+    some = alerts_table.first()
+    assert [r.alert_id for r in latest_alert(alerts_table, some.symbol).collect()] == [some.alert_id]
+    with pytest.raises(ValueError):
+        latest_alert(alerts_table, "  ")
