@@ -175,8 +175,13 @@ def packed_sequences(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capa
         token_ids(F.aggregate("parts.ids", F.lit(b""), F.concat)).alias("token_ids"))
 
 
-def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 1024 ids; a checksum stands for the ids of each piece."""
-    pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer_json("byte_bpe_50k.json"))
+def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """The pieces of ``docs`` and their places in sequences; a checksum stands for the ids of each piece."""
+    pieces = token_pieces(docs, tokenizer)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 1024 ids."""
+    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_json("byte_bpe_50k.json"))
