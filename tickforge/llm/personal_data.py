@@ -204,7 +204,8 @@ def _written(spans: F.Column) -> F.Column:
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the certain findings by kind with a checksum, and all spans."""
     found = find_personal_data(read_table(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("certain", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{name}")
+    kinds = F.col("certain.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{name}")
               for kind, name in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(_written(F.col("certain")), 256).alias("base_sha256"),
                         _written(F.col("spans")).alias("spans"))
