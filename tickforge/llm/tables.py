@@ -44,7 +44,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 
 
 def text_batches(batches: Iterator[pa.RecordBatch], column: str = "text",
-                 max_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+                 max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``max_bytes`` of text (one row at least)."""
     for batch in batches:
         if not batch.num_rows:

@@ -4,9 +4,9 @@ Token ids of the whole corpus are counted once; the counts give each id a code
 of at most ``MAX_BITS`` bits (package-merge), numbered canonically, so the
 table of code lengths is all that a reader needs.  The ids of the documents, in
 ascending order of doc_id, are put into blocks of whole documents.  A block
-stands alone: it holds its bits, the documents' lengths and the bit offset of
-every ``STRIDE``-th id.  A reader decodes from all offsets of a block at once,
-by table.
+stands alone: it holds its bits, the documents' lengths and a checkpoint, the
+bit offset of every ``STRIDE``-th id of a document.  A reader decodes from all
+checkpoints of a block at once, by table.
 
 Layout of a folder: ``code/`` has (token_id, bits); ``blocks/`` has the blocks in
 files that follow the order of the documents.
@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from tickforge.session import run_dir
 END_ID = 1
 MAX_BITS = 20
 STRIDE = 256
-BLOCK_IDS = 1 << 18
+BLOCK_BYTES = 1 << 19
 
 BLOCK_FIELDS = "slice int, block int, doc_ids array<long>, counts array<long>, offsets array<long>, bits binary"
 
@@ -78,18 +79,24 @@ def canonical_codes(lengths: np.ndarray) -> np.ndarray:
     return codes
 
 
-def pack_bits(ids: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """The codes of ``ids`` one after another, highest bit first, and where each begins."""
+def pack_bits(ids: np.ndarray, counts: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The codes of ``ids`` one after another, highest bit first; each document starts a new 32-bit word.
+
+    Also returns where each id begins and at which word each document does.
+    """
     sizes = lengths[ids].astype(np.int64)
-    at = offsets(sizes)
-    word, shift = at[:-1] >> 5, 64 - (at[:-1] & 31) - sizes
+    ends = offsets(sizes)
+    first = ends[offsets(counts)]
+    words = offsets(-(-np.diff(first) // 32))
+    at = ends[:-1] + np.repeat(words[:-1] * 32 - first[:-1], counts)
+    word, shift = at >> 5, 64 - (at & 31) - sizes
     value = codes[ids] << shift.astype(np.uint64)
-    first = np.flatnonzero(np.diff(word, prepend=-1))
-    joined = np.bitwise_or.reduceat(value, first) if len(ids) else value
-    words = np.zeros(int(at[-1] >> 5) + 2, np.uint32)
-    words[word[first]] = joined >> np.uint64(32)
-    words[word[first] + 1] |= joined.astype(np.uint32)
-    return words.astype(">u4").tobytes(), at
+    change = np.flatnonzero(np.diff(word, prepend=-1))
+    joined = np.bitwise_or.reduceat(value, change) if len(ids) else value
+    packed = np.zeros(int(words[-1]) + 1, np.uint32)
+    packed[word[change]] = joined >> np.uint64(32)
+    packed[word[change] + 1] |= joined.astype(np.uint32)
+    return packed[:-1].astype(">u4").tobytes(), at, words
 
 
 def decode_table(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
@@ -101,22 +108,29 @@ def decode_table(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     return np.repeat(order, repeat).astype(np.uint32), np.repeat(lengths[order], repeat).astype(np.int64), top
 
 
-def unpack_bits(bits: bytes, starts: np.ndarray, total: int, table: tuple[np.ndarray, np.ndarray, int]) -> np.ndarray:
-    """``total`` ids, of which every ``STRIDE``-th begins at the given bit."""
-    symbols, sizes, top = table
-    words = np.frombuffer(bits, ">u4").astype(np.uint64)
+def checkpoints_of(counts: np.ndarray) -> np.ndarray:
+    """How many ids each checkpoint stands for, document after document."""
+    many = -(-counts // STRIDE)
+    sizes = np.full(int(many.sum()), STRIDE)
+    sizes[np.cumsum(many)[many > 0] - 1] = (counts - (many - 1) * STRIDE)[many > 0]
+    return sizes
+
+
+def unpack_bits(bits: bytes, starts: np.ndarray, sizes: np.ndarray, table: tuple[np.ndarray, np.ndarray, int]) -> np.ndarray:
+    """The ids of all checkpoints in order: ``sizes`` ids from each of the bits ``starts``."""
+    symbols, widths, top = table
+    words = np.frombuffer(bits + bytes(4), ">u4").astype(np.uint64)
     pairs = (words[:-1] << np.uint64(32)) | words[1:]
-    out = np.zeros((STRIDE, len(starts)), np.uint32)
-    at = starts.astype(np.int64).copy()
-    full = total - (len(starts) - 1) * STRIDE
-    for step in range(min(STRIDE, total)):
-        alive = len(starts) - (step >= full)
+    order = np.argsort(-sizes, kind="stable")
+    at, left = starts.astype(np.int64)[order], -sizes[order]
+    out = np.zeros((len(starts), STRIDE), np.uint32)
+    for step in range(int(sizes.max(initial=0))):
+        alive = np.searchsorted(left, -step)
         here = at[:alive]
-        window = (pairs[here >> 5] >> (64 - top - (here & 31)).astype(np.uint64)) & np.uint64((1 << top) - 1)
-        found = window.astype(np.int64)
-        out[step, :alive] = symbols[found]
-        here += sizes[found]
-    return out.T.reshape(-1)[:total]
+        found = ((pairs[here >> 5] >> (64 - top - (here & 31)).astype(np.uint64)) & np.uint64((1 << top) - 1)).astype(np.int64)
+        out[order[:alive], step] = symbols[found]
+        here += widths[found]
+    return out[np.arange(STRIDE) < sizes[:, None]]
 
 
 def token_table(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
@@ -172,22 +186,35 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
         .write.parquet(f"{path}/code")
     shared = spark.sparkContext.broadcast(lengths)
 
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = canonical_codes(shared.value)
+        for batch in text_batches(batches, "ids"):
+            counts = pc.binary_length(batch.column("ids")).to_numpy() // 4
+            bits, at, words = pack_bits(_ids(batch.column("ids")), counts, shared.value, codes)
+            first = offsets(counts)
+            yield pa.record_batch({
+                "doc_id": batch.column("doc_id"), "count": pa.array(counts, pa.int64()),
+                "offsets": pa.array([at[a:b:STRIDE] - 32 * word for a, b, word in zip(first, first[1:], words)], pa.list_(pa.int64())),
+                "bits": pa.array([bits[4 * a:4 * b] for a, b in zip(words, words[1:])], pa.binary())})
+
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, number = canonical_codes(shared.value), 0
-        for batch in text_batches(batches, "ids", BLOCK_IDS * 4):
-            flat = _ids(batch.column("ids"))
-            bits, at = pack_bits(flat, shared.value, codes)
+        number = 0
+        for batch in text_batches(batches, "bits", BLOCK_BYTES):
+            before = offsets(pc.binary_length(batch.column("bits")).to_numpy()) * 8
+            starts = pc.list_flatten(batch.column("offsets")).to_numpy() + np.repeat(
+                before[:-1], pc.list_value_length(batch.column("offsets")).to_numpy())
             yield pa.record_batch({
                 "slice": pa.array([TaskContext.get().partitionId()], pa.int32()),
                 "block": pa.array([number], pa.int32()),
-                "doc_ids": pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                "counts": pa.array([[len(row) // 4 for row in batch.column("ids").to_pylist()]], pa.list_(pa.int64())),
-                "offsets": pa.array([at[:-1][::STRIDE]], pa.list_(pa.int64())),
-                "bits": pa.array([bits], pa.binary())})
+                "doc_ids": pa.array([batch.column("doc_id").to_numpy()], pa.list_(pa.int64())),
+                "counts": pa.array([batch.column("count").to_numpy()], pa.list_(pa.int64())),
+                "offsets": pa.array([starts], pa.list_(pa.int64())),
+                "bits": pa.array([b"".join(batch.column("bits").to_pylist())], pa.binary())})
             number += 1
 
-    ordered = tokens.repartitionByRange(F.col("doc_id"), F.crc32("ids")).sortWithinPartitions("doc_id", F.crc32("ids"))
-    ordered.mapInArrow(blocks, BLOCK_FIELDS).write.parquet(f"{path}/blocks")
+    order = [F.col("doc_id"), F.crc32("bits")]
+    packed = tokens.mapInArrow(compress, "doc_id long, count long, offsets array<long>, bits binary")
+    packed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(blocks, BLOCK_FIELDS).write.parquet(f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -208,8 +235,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         table = decode_table(shared.value)
         for batch in batches:
             for row in batch.to_pylist():
-                bounds = offsets(np.array(row["counts"], np.int64))
-                ids = unpack_bits(row["bits"], np.array(row["offsets"]), int(bounds[-1]), table)
+                counts = np.array(row["counts"], np.int64)
+                bounds = offsets(counts)
+                ids = unpack_bits(row["bits"], np.array(row["offsets"], np.int64), checkpoints_of(counts), table)
                 yield pa.record_batch({
                     "doc_id": pa.array(row["doc_ids"], pa.int64()),
                     "start": pa.array(row["start"] + bounds[:-1], pa.int64()),
