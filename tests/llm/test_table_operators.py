@@ -26,7 +26,7 @@ def first_fit(lengths, room):
 
 def test_pieces_fill_sequences_without_gaps(spark):
     rng = random.Random(1)
-    lengths = [rng.choice([1, 3, 17, 40, 64]) for _ in range(700)] + [64] * 30
+    lengths = [rng.randint(1, 64) for _ in range(700)] + [64] * 30
     rows = pack_pieces(spark.createDataFrame([(n, "x") for n in lengths], "length long, offset_ string"), 64).collect()
     assert sorted(r.length for r in rows) == sorted(lengths)
     sequences = {}
