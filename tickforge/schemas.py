@@ -68,3 +68,11 @@ BAR_COLUMNS = ["symbol", "interval", "open_time", "close_time", "open", "high",
 # Alert produced by the trade detectors, in output order.
 ALERT_COLUMNS = ["alert_id", "alert_type", "symbol", "trade_id", "timestamp",
                  "severity", "price", "quantity", "amount", "change_rate"]
+
+# The same three with their types, to read stored rows.
+TICKS = ("msg_id bigint, received_at timestamp, symbol string, price decimal(18,8), quantity decimal(18,8), ts_ms bigint, "
+         "event_time timestamp, trade_id string, is_buyer_maker boolean, amount decimal(37,16)")
+BARS = ("symbol string, interval string, open_time timestamp, close_time timestamp, open decimal(18,8), high decimal(18,8), "
+        "low decimal(18,8), close decimal(18,8), volume decimal(38,8), vwap decimal(38,8), trade_count bigint")
+ALERTS = ("alert_id string, alert_type string, symbol string, trade_id string, timestamp bigint, severity string, "
+          "price decimal(18,8), quantity decimal(18,8), amount decimal(37,16), change_rate decimal(38,8)")

@@ -16,7 +16,7 @@ NUMBER_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _number(text):
-    value = F.when(text.rlike(NUMBER_PATTERN), text.cast("double"))
+    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
 
 

@@ -28,9 +28,9 @@ from tickforge.operators.latest import top_n_per_key
 from tickforge.operators.watermark import with_arrival_watermark
 from tickforge.plans.live import LIVE_WIDTHS, WATERMARK_DELAY_MS, window_end
 from tickforge.plans.store import bar_json, interval_ms_col
-from tickforge.schemas import BAR_COLUMNS, TICK_COLUMNS
+from tickforge.schemas import BARS, TICK_COLUMNS
 from tickforge.sinks.archive import archive_rows, split_writable
-from tickforge.sinks.versions import read_last_before, write_batch
+from tickforge.sinks.versions import read_committed, read_last_before, write_batch, write_partitions
 from tickforge.streaming.tick_job import TickJob
 
 
@@ -53,15 +53,14 @@ class LiveJob(TickJob):
         marked = with_arrival_watermark(valid)
         if carry is not None:
             marked = marked.withColumn("max_before", F.greatest(F.col("max_before"), F.lit(carry)))
-        self._dedup(spark, marked, batch_id)
+        clean = self._dedup(spark, marked, batch_id)
         batch_max = valid.agg(F.max("ts_ms").alias("m")).first()["m"]
         new_carry = max(v for v in (carry, batch_max) if v is not None) if (carry or batch_max) else None
         write_batch(spark.createDataFrame([(new_carry,)], "max_ts bigint"), self.path("watermark"), batch_id)
 
-        clean = spark.read.parquet(self.path("ticks")).filter(F.col("batch_id") == batch_id)
         self._archive(clean, batch_id)
         if self.alerts:
-            self._alerts(spark, batch_id)
+            self._alerts(spark, clean, batch_id)
         self._bars(spark, clean, batch_id)
 
     def _archive(self, clean: DataFrame, batch_id: int) -> None:
@@ -95,10 +94,9 @@ class LiveJob(TickJob):
                  .withColumn("open_date", utc_date(F.col("bucket_ms"))))
         partials_path = self.path("bar_partials")
         # Bars are small: one task per (interval, day) folder keeps files few.
-        (parts.withColumn("batch_id", F.lit(batch_id)).repartition("interval", "open_date")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("interval", "open_date", "batch_id").parquet(partials_path))
-        mine = spark.read.parquet(partials_path).filter(F.col("batch_id") == batch_id)
+        partials = write_partitions(parts.withColumn("batch_id", F.lit(batch_id)).repartition("interval", "open_date"),
+                                    partials_path, "interval", "open_date", "batch_id")
+        mine = partials.filter(F.col("batch_id") == batch_id)
         touched = [(r["interval"], r["open_date"]) for r in
                    mine.select("interval", "open_date").distinct().collect()]
         if not touched:
@@ -107,7 +105,7 @@ class LiveJob(TickJob):
         for interval, day in touched:
             c = (F.col("interval") == interval) & (F.col("open_date") == F.lit(day))
             cond = c if cond is None else (cond | c)
-        history = (spark.read.parquet(partials_path).filter(cond & (F.col("batch_id") <= batch_id))
+        history = (partials.filter(cond & (F.col("batch_id") <= batch_id))
                    .drop("open_date", "batch_id"))
         merged = rollup_expanded(history).persist()
         try:
@@ -139,4 +137,4 @@ class LiveJob(TickJob):
 
 
 def committed_bars(spark: SparkSession, job: LiveJob) -> DataFrame:
-    return spark.read.parquet(job.path("bars")).select(*BAR_COLUMNS)
+    return read_committed(spark, job.path("bars"), BARS)

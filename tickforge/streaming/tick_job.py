@@ -30,8 +30,8 @@ from tickforge.operators.alerts import large_orders
 from tickforge.operators.arrival_state import arrival_flash_crash, flash_alert_rows, state_rows
 from tickforge.operators.dedup import first_arrivals
 from tickforge.plans.alerts import alert_json, latest_alerts
-from tickforge.schemas import ALERT_COLUMNS, TICK_COLUMNS
-from tickforge.sinks.versions import read_last_before, write_batch
+from tickforge.schemas import ALERT_COLUMNS, ALERTS, TICK_COLUMNS, TICKS
+from tickforge.sinks.versions import read_committed, read_last_before, table_exists, write_batch, write_partitions
 from tickforge.sources.messages import parse_messages
 from tickforge.sources.tables import spread
 
@@ -105,11 +105,11 @@ class TickJob:
                     self.path("rejects"), batch_id)
         valid = parsed.filter(F.col("reason").isNull()).select(*TICK_COLUMNS)
         self._write_valid(valid, batch_id)
-        self._dedup(spark, valid, batch_id)
+        clean = self._dedup(spark, valid, batch_id)
         if self.alerts:
-            self._alerts(spark, batch_id)
+            self._alerts(spark, clean, batch_id)
 
-    def _dedup(self, spark: SparkSession, valid: DataFrame, batch_id: int) -> None:
+    def _dedup(self, spark: SparkSession, valid: DataFrame, batch_id: int) -> DataFrame:
         """Insert-only merge of the batch's first arrivals into the clean tick table.
 
         The table is laid out by trade-id block (ids are numbered per symbol,
@@ -122,15 +122,14 @@ class TickJob:
         try:
             if table_exists(spark, path):
                 blocks = [r["id_block"] for r in fresh.select("id_block").distinct().collect()]
-                seen = (spark.read.parquet(path)
+                seen = (spark.read.schema(fresh.withColumn("batch_id", F.lit(batch_id)).schema).parquet(path)
                         .filter((F.col("batch_id") < batch_id) & F.col("id_block").isin(blocks))
                         .select("symbol", "trade_id", "id_block"))
                 fresh = fresh.join(seen, ["symbol", "trade_id", "id_block"], "left_anti")
             # No repartition by block: a batch falls into few blocks, and
             # clustering on them would put the whole batch in a few tasks.
-            (fresh.withColumn("batch_id", F.lit(batch_id))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("id_block", "batch_id").parquet(path))
+            return write_partitions(fresh.withColumn("batch_id", F.lit(batch_id)), path, "id_block", "batch_id").filter(
+                F.col("batch_id") == batch_id)
         finally:
             fresh.unpersist()
 
@@ -141,17 +140,14 @@ class TickJob:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("trade_date", "batch_id").parquet(self.path("valid")))
 
-    def _alerts(self, spark: SparkSession, batch_id: int) -> None:
-        clean = spark.read.parquet(self.path("ticks")).filter(F.col("batch_id") == batch_id)
+    def _alerts(self, spark: SparkSession, clean: DataFrame, batch_id: int) -> None:
         state = read_last_before(spark, self.path("flash_state"), batch_id)
         walked = arrival_flash_crash(clean, state, self.window_ms, self.crash_threshold)
-        write_batch(walked, self.path("flash_walk"), batch_id)
-        walked = spark.read.parquet(self.path("flash_walk")).filter(F.col("batch_id") == batch_id)
+        walked = write_batch(walked, self.path("flash_walk"), batch_id)
         write_batch(state_rows(walked), self.path("flash_state"), batch_id)
         new_alerts = (large_orders(clean, self.large_order_threshold)
                       .unionByName(flash_alert_rows(walked)).select(*ALERT_COLUMNS))
-        write_batch(new_alerts, self.path("alerts"), batch_id)
-        committed = spark.read.parquet(self.path("alerts")).filter(F.col("batch_id") == batch_id)
+        committed = write_batch(new_alerts, self.path("alerts"), batch_id)
         write_batch(committed.select(F.lit("alerts").alias("topic"), alert_json().alias("value")),
                     self.path("alerts_topic"), batch_id)
         previous = read_last_before(spark, self.path("latest_alert"), batch_id)
@@ -171,12 +167,6 @@ def id_block(trade_id: Column) -> Column:
     return F.when(numeric, F.floor(trade_id.cast("bigint") / F.lit(ID_BLOCK))).otherwise(F.lit(-1)).cast("long")
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def start(job: TickJob, messages: DataFrame, checkpoint_dir: str,
           trigger: dict | None = None) -> StreamingQuery:
     """Start the tick job on a streaming DataFrame of raw messages."""
@@ -195,8 +185,8 @@ def run_available(spark: SparkSession, job: TickJob, messages: DataFrame, checkp
 
 
 def committed_ticks(spark: SparkSession, job: TickJob) -> DataFrame:
-    return spark.read.parquet(job.path("ticks")).select(*TICK_COLUMNS)
+    return read_committed(spark, job.path("ticks"), TICKS)
 
 
 def committed_alerts(spark: SparkSession, job: TickJob) -> DataFrame:
-    return spark.read.parquet(job.path("alerts")).select(*ALERT_COLUMNS)
+    return read_committed(spark, job.path("alerts"), ALERTS)
