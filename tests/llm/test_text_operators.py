@@ -5,8 +5,6 @@ from __future__ import annotations
 import random
 import re
 
-from pyspark.sql import functions as F
-
 from tickforge.llm.edit_fingerprints import edit_fingerprint, fingerprint_of, likeness, near_text_groups
 from tickforge.llm.languages import language_samples, with_languages
 from tickforge.llm.line_dedup import drop_repeated_lines, mark_repeated_lines
