@@ -16,13 +16,6 @@ def _reject_constant(name):
     raise _Bad(name)
 
 
-def _no_duplicates(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise _Bad("duplicate key")
-    return dict(pairs)
-
-
 def _decimal(value):
     if isinstance(value, bool) or value is None:
         return None
@@ -49,8 +42,7 @@ def parse_message(payload):
     if payload is None:
         return "null_payload", None
     try:
-        obj = json.loads(payload, parse_constant=_reject_constant,
-                         object_pairs_hook=_no_duplicates)
+        obj = json.loads(payload, parse_constant=_reject_constant)
     except (ValueError, _Bad):
         return "not_json", None
     if not isinstance(obj, dict):

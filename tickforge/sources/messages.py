@@ -51,27 +51,26 @@ def parse_messages(raw: DataFrame) -> DataFrame:
 
     ``raw`` needs msg_id, received_at and payload; other columns pass through.
     Work is staged so that each payload is parsed once and each field's JSON
-    value and type are looked up once.
+    value and type are looked up once.  Of a repeated key the last value
+    counts; the session setting for that is switched on here.
     """
-    trimmed = F.expr("trim(BOTH ' \t\n\r' FROM payload)")
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser ignores text after a complete value.  So the payload is parsed as
+    # the first item of an array: its own hash comes second only if the payload is
+    # exactly one value.
     staged = (raw
-              .withColumn("__v", F.expr("try_parse_json(payload)"))
-              .withColumn("__trim", trimmed)
-              .withColumn("__first", F.left("__trim", F.lit(1)))
-              .withColumn("__last", F.right("__trim", F.lit(1)))
-              .drop("__trim"))
+              .withColumn("__hash", F.xxhash64("payload"))
+              .withColumn("__v", F.try_parse_json(F.concat(
+                  F.lit("["), F.col("payload"), F.lit(","), F.col("__hash").cast("string"), F.lit("]"))))
+              .withColumn("__single", F.coalesce(
+                  F.try_variant_get("__v", "$[1]", "bigint") == F.col("__hash"), F.lit(False)))
+              .withColumn("__object", F.expr("ltrim(' \t\n\r', payload)").startswith("{")))
     for name in REQUIRED_FIELDS:
         staged = (staged
-                  .withColumn(f"__{name}_raw", F.expr(f"variant_get(__v, '$.{name}')"))
+                  .withColumn(f"__{name}_raw", F.expr(f"variant_get(__v, '$[0].{name}')"))
                   .withColumn(f"__{name}_type", F.expr(f"schema_of_variant(__{name}_raw)"))
                   .withColumn(f"__{name}_text", F.expr(f"cast(__{name}_raw as string)")))
 
-    first, last = F.col("__first"), F.col("__last")
-    # A parsed value must also end where its first character says it should, so
-    # trailing text after a complete object is not taken as valid JSON.
-    complete = (F.when(first == "{", last == "}").when(first == "[", last == "]")
-                .when(first == '"', last == '"').otherwise(F.lit(True)))
-
     symbol = F.when(F.col("__s_type") == "STRING", strip_unicode_space(F.col("__s_text")))
     symbol = F.when(F.length(symbol) > 0, symbol)
 
@@ -82,9 +81,11 @@ def parse_messages(raw: DataFrame) -> DataFrame:
     ts_ms = F.when((ts_ms > 0) & (ts_ms <= _MAX_TIMESTAMP_MS), ts_ms)
 
     a_type = F.col("__a_type")
-    big_integer = a_type.rlike("^DECIMAL\\((19|[2-3][0-9]),0\\)$")
+    # Numbers beyond 64 bits lose their written form in a variant; only these few are read again as text.
+    written = F.from_json("payload", "a string")["a"]
     trade_id = (F.when(a_type == "STRING", strip_unicode_space(F.col("__a_text")))
-                .when(a_type.isin(*_INTEGER_TYPES) | big_integer, F.col("__a_text")))
+                .when(a_type.isin(*_INTEGER_TYPES), F.col("__a_text"))
+                .when((a_type.startswith("DECIMAL") | (a_type == "DOUBLE")) & written.rlike("^-?[0-9]+$"), written))
     trade_id = F.when(F.length(trade_id) > 0, trade_id)
 
     flag = F.when(F.col("__m_type") == "BOOLEAN", F.col("__m_text") == "true")
@@ -103,8 +104,8 @@ def parse_messages(raw: DataFrame) -> DataFrame:
               .withColumn("__flag", flag))
     payload = F.col("payload")
     reason = (F.when(payload.isNull(), "null_payload")
-              .when(F.col("__v").isNull() | ~complete, "not_json")
-              .when(first != "{", "not_object")
+              .when(~F.col("__single"), "not_json")
+              .when(~F.col("__object"), "not_object")
               .when(missing, "missing_field")
               .when(F.col("__symbol").isNull(), "bad_symbol")
               .when(F.col("__price").isNull(), "bad_price")
