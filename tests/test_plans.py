@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tickforge.plans import alerts, archive, history, live, ticks
+from tickforge.plans import alerts, archive, history, live, store, ticks
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +37,14 @@ def test_history_reads_push_symbol_and_time_to_the_scan(static_spark, sf001):
     assert "TakeOrderedAndProject" in text
 
 
+def test_retention_filter_reaches_the_scan(static_spark, sf001):
+    assert "GreaterThanOrEqual(timestamp" in plan(history.archive_retention(static_spark, sf001))
+
+
+def test_bar_upsert_reads_archive_and_store_once_each(static_spark, sf001):
+    assert plan(store.kline_upsert_from_archive(static_spark, sf001)).count("FileScan parquet") == 2
+
+
 def test_flash_windows_share_one_exchange_and_one_scan(static_spark, sf001):
     text = plan(alerts.archive_alert_backfill(static_spark, sf001))
     assert text.count("FileScan parquet") == 1

@@ -64,6 +64,12 @@ def test_tick_archive_write_reads_back_the_dedup_ticks(spark, sf001):
     assert back.columns == ARCHIVE_COLUMNS + ["event_date"]
 
 
+def test_tick_archive_written_twice_holds_each_tick_once(spark, sf001, tmp_path):
+    path = str(tmp_path / "archive")
+    first = history.tick_archive_write(spark, sf001, path).count()
+    assert history.tick_archive_write(spark, sf001, path).count() == first == ticks.dedup_ticks(spark, sf001).count()
+
+
 def test_kafka_records_map_to_raw_messages(spark):
     from tickforge.sources.kafka import as_raw_messages
     # Made-up Kafka records with the connector's column layout.

@@ -6,6 +6,7 @@ import datetime
 
 import pytest
 
+from tickforge.plans.serving import latest_bar
 from tickforge.schemas import TRADE_MESSAGES
 from tickforge.sources.csv_lines import parse_csv_lines
 from tickforge.streaming.live_job import LiveJob, committed_bars
@@ -31,6 +32,10 @@ def test_quiet_batches_pass(spark, tmp_path, kind):
     assert committed_alerts(spark, job).count() == 0
     if kind is LiveJob:
         assert sorted(r.interval for r in committed_bars(spark, job).collect()) == ["1h", "1m", "5m"]
+        latest = spark.read.parquet(job.path("latest_bar")).filter("batch_id = 1")
+        assert {(r.expires_at - r.written_at).total_seconds() for r in latest.collect()} == {60.0}
+        assert latest_bar(latest, "AAABBB", "1m").count() == 1
+        assert latest_bar(latest, "AAABBB", "1m", now_ms=4_000_000_000_000).count() == 0
 
 
 def test_number_with_a_control_character_skips_its_line_alone(spark):

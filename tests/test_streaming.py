@@ -96,6 +96,9 @@ def test_live_job_over_slices_equals_batch_live_bars(spark, sf001, slices):
     got = {tuple(r) for r in committed_bars(spark, job).collect()}
     want = {tuple(r) for r in live.live_market_bars(spark, sf001).collect()}
     assert got == want
+    late = spark.read.parquet(job.path("late_ticks"))
+    wanted = live.late_tick_log(spark, sf001)
+    assert {tuple(r) for r in late.select(*wanted.columns).collect()} == {tuple(r) for r in wanted.collect()}
     archived = spark.read.parquet(job.path("archive")).count()
     assert archived == ticks.dedup_ticks(spark, sf001).count()
 
@@ -120,13 +123,30 @@ def test_bar_push_trigger_delivers_envelopes(spark, sf001):
     assert delivered[0][1] == ["symbol", "interval", "open_time", "message"]
 
 
-def test_large_batches_are_cut_into_ordered_steps(spark, sf001):
-    """A tiny step budget forces many steps per micro-batch; results are unchanged."""
-    work = tempfile.mkdtemp(prefix="steps-")
-    job = TickJob(out_dir=os.path.join(work, "out"), max_rows_per_step=4000)
+def test_alert_push_trigger_delivers_the_latest_alerts(spark, sf001):
+    import time
+
+    from tickforge.plans.alerts import push_alert_messages
+    from tickforge.streaming.push import start_alert_push
+    delivered = []
+    query = start_alert_push(spark, lambda: read_table(spark, sf001, "alert_history"),
+                             lambda: read_table(spark, sf001, "symbol_list"),
+                             lambda df, bid: delivered.append({tuple(r) for r in df.collect()}),
+                             os.path.join(tempfile.mkdtemp(prefix="push-"), "checkpoint"))
+    try:
+        deadline = time.time() + 60
+        while len(delivered) < 2 and time.time() < deadline:
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    assert len(delivered) >= 2
+    assert delivered[0] == {tuple(r) for r in push_alert_messages(spark, sf001).collect()}
+
+
+def test_one_large_batch_equals_the_plain_model(spark, sf001):
+    work = tempfile.mkdtemp(prefix="whole-")
+    job = TickJob(out_dir=os.path.join(work, "out"))
     run_available(spark, job, stream_table(spark, sf001, "trade_messages"), os.path.join(work, "checkpoint"))
-    steps = {r.batch_id for r in spark.read.parquet(job.path("ticks")).select("batch_id").distinct().collect()}
-    assert len(steps) >= 3
     got = {tuple(r) for r in committed_ticks(spark, job).collect()}
     assert got == {tuple(r) for r in ticks.dedup_ticks(spark, sf001).collect()}
     raw = read_table(spark, sf001, "trade_messages").collect()

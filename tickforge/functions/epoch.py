@@ -27,31 +27,11 @@ def check_minutes(minutes: int) -> int:
     return minutes
 
 
-def label_ms(label: str) -> int:
-    """Width in ms of an interval label such as '1m', '15m', '4h' or '1d'."""
-    if label in INTERVAL_MS:
-        return INTERVAL_MS[label]
-    unit = label[-1:]
-    count = label[:-1]
-    if not count.isdigit() or unit not in ("m", "h", "d"):
-        raise ValueError(f"unknown interval label {label!r}")
-    return int(count) * {"m": MINUTE_MS, "h": HOUR_MS, "d": DAY_MS}[unit]
-
-
-def epoch_ms(ts: Column) -> Column:
-    """Timestamp to epoch milliseconds."""
-    return F.unix_millis(ts)
-
-
 def floor_ms(ms: Column, width_ms: int) -> Column:
     """Floor epoch ms to an epoch-aligned multiple of ``width_ms``."""
     return ms - F.pmod(ms, F.lit(width_ms))
 
 
-def ms_to_ts(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
-
-
 def utc_date(ms: Column) -> Column:
     """UTC calendar date of epoch ms."""
     return F.date_from_unix_date(F.floor(ms / F.lit(DAY_MS)).cast("int"))

@@ -129,13 +129,17 @@ def expand_widths(parts: DataFrame, widths: Sequence[tuple[str, int]]) -> DataFr
 
 def rollup_expanded(expanded: DataFrame) -> DataFrame:
     """Roll expanded partial bars up per (interval, symbol, bucket) and finish them."""
-    merged = (expanded.groupBy("interval", "__width", "symbol", "bucket_ms")
+    return finish_bars(merge_expanded(expanded), F.col("__width"), F.col("interval"))
+
+
+def merge_expanded(expanded: DataFrame) -> DataFrame:
+    """One partial bar per (interval, symbol, bucket)."""
+    return (expanded.groupBy("interval", "__width", "symbol", "bucket_ms")
               .agg(F.min("first").alias("first"), F.max("last").alias("last"),
                    F.max("high").alias("high"), F.min("low").alias("low"),
                    F.sum("volume").cast(VOLUME).alias("volume"),
                    F.sum("turnover").cast(TURNOVER).alias("turnover"),
                    F.sum("trade_count").alias("trade_count")))
-    return finish_bars(merged, F.col("__width"), F.col("interval"))
 
 
 def multi_width_bars(ticks: DataFrame, widths: Sequence[tuple[str, int]],

@@ -99,10 +99,13 @@ def publish_alert_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def push_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Push envelopes with the latest alert of each dashboard symbol."""
-    pushed = (read_table(spark, data_dir, "symbol_list").filter(F.col("push_enabled"))
-              .select("symbol").distinct())
-    alerts = read_table(spark, data_dir, "alert_history").join(pushed, "symbol", "left_semi")
-    latest = top_n_per_key(alerts, ["symbol"], [F.col("timestamp").desc(), F.col("alert_id").desc()], 1)
+    return live_alert_messages(read_table(spark, data_dir, "alert_history"), read_table(spark, data_dir, "symbol_list"))
+
+
+def live_alert_messages(alerts: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Push envelopes of the latest of ``alerts`` for each pushed symbol."""
+    pushed = symbols.filter(F.col("push_enabled")).select("symbol").distinct()
+    latest = top_n_per_key(alerts.join(pushed, "symbol", "left_semi"), ["symbol"], [F.col("timestamp").desc(), F.col("alert_id").desc()], 1)
     message = json_object(("type", F.lit('"alert"')), ("symbol", json_string(F.col("symbol"))),
                           ("data", alert_json()))
     return latest.select("symbol", "alert_id", message.alias("message"))

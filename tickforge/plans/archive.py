@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.functions.epoch import DAY_MS, INTERVAL_MS, check_minutes, interval_label, utc_date
+from tickforge.functions.epoch import DAY_MS, INTERVAL_MS, check_minutes, floor_ms, interval_label, utc_date
 from tickforge.operators.bars import (archive_tick_order, finish_bars, multi_width_bars,
                                       ohlcv_bars, partial_bars, vwap_expr)
 from tickforge.sources.tables import read_table
@@ -15,9 +15,14 @@ LARGE_ORDER_THRESHOLD = 50000
 
 def archive_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rows of the tick archive (whole write batches stored twice count
-    once) with epoch-ms time and traded amount."""
-    return (read_table(spark, data_dir, "tick_archive").distinct()
+    once) with epoch-ms time and traded amount.
+
+    Ticks are shuffled once, by symbol and minute: repeats meet there, and bars built
+    on top shrink to one row per minute before any further shuffle."""
+    return (read_table(spark, data_dir, "tick_archive")
             .withColumn("ts_ms", F.unix_millis("timestamp"))
+            .withColumn("__minute", floor_ms(F.col("ts_ms"), INTERVAL_MS["1m"]))
+            .repartition("symbol", "__minute").distinct().drop("__minute")
             .withColumn("amount", F.col("price") * F.col("quantity")))
 
 

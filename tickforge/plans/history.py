@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickforge.operators.latest import top_n_per_key
 from tickforge.plans.store import busiest_symbol
 from tickforge.plans.ticks import dedup_ticks
-from tickforge.session import run_dir
+from tickforge.session import run_dir, stored
 from tickforge.sinks.archive import ARCHIVE_COLUMNS, archive_rows, retained, write_archive
 from tickforge.sources.tables import read_table
 
@@ -51,8 +51,11 @@ def archive_retention(spark: SparkSession, data_dir: str, as_of_ms: int = 1_794_
 def tick_archive_write(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Archive the deduplicated ticks into a day-partitioned store and read it back.
 
-    ``out_path`` defaults to a new folder below the shared working folder.
+    ``out_path`` defaults to a new folder below the shared working folder; a second
+    run with the same path replaces the days it writes.  The ticks are stored once
+    first: sampling for the sort, the archive and the dead letters all read them.
     """
     path = out_path or run_dir(spark, "tick_archive")
-    write_archive(archive_rows(dedup_ticks(spark, data_dir)), path, dead_letter_path=path + "_dead_letter")
+    rows = stored(archive_rows(dedup_ticks(spark, data_dir)), "archive_rows")
+    write_archive(rows, path, dead_letter_path=path + "_dead_letter", mode="overwrite")
     return spark.read.parquet(path).select(*ARCHIVE_COLUMNS, "event_date")

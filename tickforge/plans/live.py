@@ -10,6 +10,8 @@ replay bars with nothing dropped for backfill.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,26 +21,31 @@ from tickforge.operators.bars import (arrival_tick_order, expand_widths, multi_w
 from tickforge.operators.dedup import first_arrivals
 from tickforge.operators.watermark import with_arrival_watermark
 from tickforge.plans.ticks import dedup_ticks, normalize_trade_messages
-from tickforge.session import shared_dir
+from tickforge.schemas import TICK_COLUMNS
+from tickforge.session import stored
 
 LIVE_WIDTHS = (("1m", INTERVAL_MS["1m"]), ("5m", INTERVAL_MS["5m"]), ("1h", INTERVAL_MS["1h"]))
 WATERMARK_DELAY_MS = 5000
+LATENESS_COLUMNS = ("msg_id", "received_at", "symbol", "trade_id", "ts_ms")
 
 
 def window_end(ts_ms: Column, width_ms: int) -> Column:
     return floor_ms(ts_ms, width_ms) + F.lit(width_ms)
 
 
-def watermarked_ticks(spark: SparkSession, data_dir: str, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
+def watermarked_ticks(spark: SparkSession, data_dir: str, delay_ms: int = WATERMARK_DELAY_MS,
+                      columns: Sequence[str] = TICK_COLUMNS) -> DataFrame:
     """Deduplicated ticks with ``watermark_ms`` (null for the first arrival) and,
     per live interval, whether the live bars drop the tick as late."""
     # The watermark reads its input in two branches (rows and chunk maxima);
-    # a reliable checkpoint of the typed ticks in the shared folder keeps the
-    # JSON parse to one pass and cuts the lineage there.
-    shared_dir(spark)
-    typed = normalize_trade_messages(spark, data_dir).checkpoint(eager=True)
-    valid = with_arrival_watermark(typed)
-    ticks = first_arrivals(valid).withColumn("watermark_ms", F.col("max_before") - F.lit(delay_ms))
+    # the needed columns, stored once, keep the JSON parse to one pass.
+    typed = stored(normalize_trade_messages(spark, data_dir).select(*columns), "typed_ticks")
+    return with_lateness(first_arrivals(with_arrival_watermark(typed)), delay_ms)
+
+
+def with_lateness(ticks: DataFrame, delay_ms: int) -> DataFrame:
+    """Adds ``watermark_ms`` and one late flag per live interval to ticks with ``max_before``."""
+    ticks = ticks.withColumn("watermark_ms", F.col("max_before") - F.lit(delay_ms))
     for label, width in LIVE_WIDTHS:
         late = F.coalesce(window_end(F.col("ts_ms"), width) <= F.col("watermark_ms"), F.lit(False))
         ticks = ticks.withColumn(f"late_{label}", late)
@@ -47,7 +54,11 @@ def watermarked_ticks(spark: SparkSession, data_dir: str, delay_ms: int = WATERM
 
 def late_tick_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated ticks too late for their one-minute bar, with watermark and delay."""
-    ticks = watermarked_ticks(spark, data_dir)
+    return late_ticks(watermarked_ticks(spark, data_dir, columns=LATENESS_COLUMNS))
+
+
+def late_ticks(ticks: DataFrame) -> DataFrame:
+    """The late ones among ticks with lateness, as rows of the late-tick table."""
     return (ticks.filter(F.col("late_1m"))
             .select("msg_id", "symbol", "trade_id", "ts_ms", "watermark_ms",
                     (F.col("max_before") - F.col("ts_ms")).alias("delay_ms")))
@@ -55,7 +66,7 @@ def late_tick_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per live interval and arrival minute, the number of ticks dropped as late."""
-    ticks = watermarked_ticks(spark, data_dir)
+    ticks = watermarked_ticks(spark, data_dir, columns=LATENESS_COLUMNS)
     flags = F.array(*[F.struct(F.lit(label).alias("interval"), F.col(f"late_{label}").alias("late"))
                       for label, _ in LIVE_WIDTHS])
     minute = F.timestamp_millis(floor_ms(F.unix_millis("received_at"), 60_000))
@@ -67,15 +78,18 @@ def late_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_market_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars the live job ends with: 1m, 5m and 1h, late ticks left out.
+    """The bars the live job ends with: 1m, 5m and 1h, late ticks left out."""
+    return rollup_expanded(live_partials(watermarked_ticks(spark, data_dir)))
+
+
+def live_partials(ticks: DataFrame) -> DataFrame:
+    """Partial 1m, 5m and 1h bars of ticks with lateness, late ones left out.
 
     Lateness only grows as the window shrinks (late for 1h ⇒ late for 5m ⇒ late
     for 1m), so ticks fall into four classes.  One aggregation builds 1m partial
     bars per class; each is copied to the widths that keep it (1m: class 0,
-    5m: classes 0–1, 1h: classes 0–2) and one more aggregation finishes all
-    three widths.  The ticks are read and aggregated once.
+    5m: classes 0–1, 1h: classes 0–2).  The ticks are read and aggregated once.
     """
-    ticks = watermarked_ticks(spark, data_dir)
     klass = (F.col("late_1m").cast("int") + F.col("late_5m").cast("int") + F.col("late_1h").cast("int"))
     kept = ticks.withColumn("__class", klass).filter(F.col("__class") < 3)
     order = arrival_tick_order(kept)
@@ -83,7 +97,7 @@ def live_market_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = parts.withColumn("__class", F.col("symbol.__class")).withColumn("symbol", F.col("symbol.symbol"))
     expanded = expand_widths(parts, LIVE_WIDTHS)
     max_class = F.when(F.col("interval") == "1m", 0).when(F.col("interval") == "5m", 1).otherwise(2)
-    return rollup_expanded(expanded.filter(F.col("__class") <= max_class).drop("__class"))
+    return expanded.filter(F.col("__class") <= max_class).drop("__class")
 
 
 def replay_bars_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,14 +55,12 @@ def unlisted_symbol_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per such symbol: whether it is listed at all, its status when it
     is, the number of trades and the first and last trade time.  Ticks are
     aggregated per symbol before the join, so only one row per symbol meets the
-    (size-checked, broadcast) symbol list.
+    symbol list.
     """
-    from tickforge.operators.joins import broadcast_if_small
     per_symbol = (dedup_ticks(spark, data_dir).groupBy("symbol")
                   .agg(F.count(F.lit(1)).alias("ticks"), F.min("ts_ms").alias("first_ms"),
                        F.max("ts_ms").alias("last_ms")))
-    listed = broadcast_if_small(read_table(spark, data_dir, "symbol_list").select("symbol", "status"))
-    joined = per_symbol.join(listed, "symbol", "left")
+    joined = per_symbol.join(read_table(spark, data_dir, "symbol_list").select("symbol", "status"), "symbol", "left")
     return (joined.filter(F.col("status").isNull() | (F.col("status") != "TRADING"))
             .select("symbol", F.col("status").isNotNull().alias("listed"), "status", "ticks",
                     F.timestamp_millis("first_ms").alias("first_trade"),

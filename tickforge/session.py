@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-# Settings every job relies on: UTC session time, adaptive execution (runtime
-# coalescing, skew-join splitting and broadcast decisions from real sizes) and
-# Arrow for the few pandas-backed operators.
+# Settings every job relies on: UTC session time, ANSI casts (decimals become plain
+# text, never 1E-8), adaptive execution (runtime coalescing, skew-join splitting and
+# broadcast decisions from real sizes) and Arrow for the few pandas-backed operators.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -37,7 +37,7 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs that cut lineage, keep streaming checkpoints or land intermediate
     tables write below it, so the files survive the loss of any executor.
     A session in local mode (one machine) without the setting gets a new
-    folder of its own; a cluster session without it is an error.
+    folder below its warehouse; a cluster session without it is an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -48,7 +48,7 @@ def shared_dir(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; point it at a shared folder "
                 "(for example an object-store or HDFS path) before running jobs "
                 "that need a working folder")
-        base = tempfile.mkdtemp(prefix="tickforge-")
+        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tickforge-work-{uuid.uuid4().hex}"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
@@ -57,3 +57,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/tickforge/{job}/run-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once below ``spark.checkpoint.dir`` and read back.
+
+    Cuts the lineage with files that every executor reaches, so a lost
+    executor costs only its running tasks.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

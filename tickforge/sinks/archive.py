@@ -34,23 +34,28 @@ def write_archive(rows: DataFrame, path: str, dead_letter_path: str | None = Non
                   mode: str = "append") -> None:
     """Write archive rows partitioned by event_date, sorted within each partition by
     (symbol, timestamp) so parquet min/max statistics skip row groups for
-    symbol and time-range reads.  Unwritable rows go to the dead-letter table."""
+    symbol and time-range reads.  Unwritable rows go to the dead-letter table.
+
+    Mode "append" adds to the days that are there; "overwrite" replaces exactly the
+    days that ``rows`` has, so writing the same rows again changes nothing."""
     good, dead = split_writable(rows)
     # Range partitioning on (date, symbol, time) splits a busy day or symbol
     # over many tasks while each file still covers a narrow, sorted key range.
     (good.repartitionByRange("event_date", "symbol", "timestamp")
      .sortWithinPartitions("symbol", "timestamp")
-     .write.mode(mode).partitionBy("event_date").parquet(path))
+     .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path))
     if dead_letter_path:
-        dead.write.mode("append").parquet(dead_letter_path)
+        (dead.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+         .partitionBy("dead_reason").parquet(dead_letter_path))
 
 
 def retained(archive: DataFrame, as_of_ms: int, days: int = 7) -> DataFrame:
     """Rows that survive retention: a row expires when its time, truncated to the
-    second, plus ``days`` is at or before ``as_of_ms``."""
-    keep_after = as_of_ms - days * DAY_MS
-    second = F.unix_seconds("timestamp") * F.lit(1000)
-    return archive.filter(second > F.lit(keep_after))
+    second, plus ``days`` is at or before ``as_of_ms``.
+
+    The bare column is compared with a constant, so the filter reaches the scan."""
+    first_kept_second = (as_of_ms - days * DAY_MS) // 1000 + 1
+    return archive.filter(F.col("timestamp") >= F.timestamp_seconds(F.lit(first_kept_second)))
 
 
 def retained_partitions(archive: DataFrame, as_of_ms: int, days: int = 7) -> DataFrame:

@@ -13,11 +13,15 @@ KEY = ["symbol", "interval", "open_time"]
 def merge_bars(old: DataFrame, new: DataFrame) -> DataFrame:
     """Keyed merge: every key of either side once; the new bar wins.
 
-    Written as old ⋉̸ new ∪ new (anti join + union), which is idempotent:
-    merging the same new bars again yields the same table.
+    One full outer join, so both sides are computed once.  Merging the same new
+    bars again yields the same table.
     """
-    kept = old.join(new.select(*KEY), KEY, "left_anti").withColumn("source", F.lit("store"))
-    return kept.unionByName(new.withColumn("source", F.lit("ticks")))
+    values = [c for c in old.columns if c not in KEY]
+    fresh = new.select(*KEY, *[F.col(c).alias(f"__new_{c}") for c in values], F.lit(True).alias("__new"))
+    is_new = F.col("__new").isNotNull()
+    return old.join(fresh, KEY, "full_outer").select(
+        *KEY, *[F.when(is_new, F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c) for c in values],
+        F.when(is_new, "ticks").otherwise("store").alias("source"))
 
 
 def write_touched_partitions(merged: DataFrame, path: str) -> None:

@@ -207,7 +207,7 @@ def decoded_records(content: Column) -> Column:
 def decode_tick_containers(containers: DataFrame, content: str = "content") -> DataFrame:
     """Typed ticks from binary containers (landed files or message values).
 
-    Invalid containers are dropped here; ``undecodable`` returns them.
+    Invalid containers are dropped.
     Decimal strings are cast to decimal(18,8), the time to a timestamp.
     """
     staged = containers.withColumn("__recs", decoded_records(F.col(content)))
@@ -224,10 +224,6 @@ def decode_tick_containers(containers: DataFrame, content: str = "content") -> D
         F.col("r.is_buyer_maker").alias("is_buyer_maker"))
 
 
-def undecodable(containers: DataFrame, content: str = "content") -> DataFrame:
-    return containers.filter(decoded_records(F.col(content)).isNull())
-
-
 def read_tick_container_files(spark, path: str) -> DataFrame:
     """Typed ticks from landed Avro container files under ``path``.
 

@@ -6,12 +6,13 @@ On top of ``TickJob`` (validation, quarantine, dedup, alerts) each micro-batch:
   * tags every valid tick with the watermark M, the greatest trade time among
     valid ticks that arrived before it (carried across batches as one value),
     and drops a tick from an interval's bars when its window ended at or before
-    M − 5 s, exactly as the live bars do;
+    M − 5 s, exactly as the live bars do; ticks too late for their one-minute bar
+    are logged in the late-tick table;
   * writes the batch's partial bars (ordering structs, turnover) per
     (interval, open date, batch), then recomputes the bars of every touched
     (interval, open date) from all committed partials and overwrites just those
     partitions of the bar table, which is an idempotent keyed upsert;
-  * upserts the latest bar per (symbol, interval) and publishes the touched
+  * upserts the latest bar per (symbol, interval), with its expiry, and publishes the touched
     bars as messages of the per-interval bar topics.
 """
 
@@ -23,10 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.functions.epoch import utc_date
-from tickforge.operators.bars import arrival_tick_order, expand_widths, partial_bars, rollup_expanded
+from tickforge.operators.bars import merge_expanded, rollup_expanded
 from tickforge.operators.latest import top_n_per_key
 from tickforge.operators.watermark import with_arrival_watermark
-from tickforge.plans.live import LIVE_WIDTHS, WATERMARK_DELAY_MS, window_end
+from tickforge.plans.live import WATERMARK_DELAY_MS, late_ticks, live_partials, with_lateness
 from tickforge.plans.store import bar_json, interval_ms_col
 from tickforge.schemas import BARS, TICK_COLUMNS
 from tickforge.sinks.archive import archive_rows, split_writable
@@ -40,7 +41,7 @@ class LiveJob(TickJob):
 
     delay_ms: int = WATERMARK_DELAY_MS
 
-    def _process(self, parsed: DataFrame, batch_id: int) -> None:
+    def process_parsed(self, parsed: DataFrame, batch_id: int) -> None:
         spark = parsed.sparkSession
         write_batch(parsed.filter(F.col("reason").isNotNull())
                     .select("msg_id", "received_at", "msg_key", "payload", "reason"),
@@ -73,25 +74,9 @@ class LiveJob(TickJob):
         write_batch(dead, self.path("archive_dead_letter"), batch_id)
 
     def _bars(self, spark: SparkSession, clean: DataFrame, batch_id: int) -> None:
-        watermark = F.col("max_before") - F.lit(self.delay_ms)
-        late = [F.coalesce(window_end(F.col("ts_ms"), width) <= watermark, F.lit(False)).cast("int")
-                for _, width in LIVE_WIDTHS]
-        # Lateness class 0..3 (late for 1h => late for 5m => late for 1m): one
-        # aggregation of 1m partials per class, expanded to the widths that
-        # keep each class and rolled up once.
-        kept = clean.withColumn("__class", late[0] + late[1] + late[2]).filter(F.col("__class") < 3)
-        order = arrival_tick_order(kept)
-        fine = partial_bars(kept.withColumn("symbol", F.struct("symbol", "__class")), LIVE_WIDTHS[0][1], order)
-        fine = fine.withColumn("__class", F.col("symbol.__class")).withColumn("symbol", F.col("symbol.symbol"))
-        max_class = F.when(F.col("interval") == "1m", 0).when(F.col("interval") == "5m", 1).otherwise(2)
-        expanded = expand_widths(fine, LIVE_WIDTHS).filter(F.col("__class") <= max_class).drop("__class")
-        parts = (expanded.groupBy("interval", "__width", "symbol", "bucket_ms")
-                 .agg(F.min("first").alias("first"), F.max("last").alias("last"),
-                      F.max("high").alias("high"), F.min("low").alias("low"),
-                      F.sum("volume").cast("decimal(38,8)").alias("volume"),
-                      F.sum("turnover").cast("decimal(38,16)").alias("turnover"),
-                      F.sum("trade_count").alias("trade_count"))
-                 .withColumn("open_date", utc_date(F.col("bucket_ms"))))
+        ticks = with_lateness(clean, self.delay_ms)
+        write_batch(late_ticks(ticks), self.path("late_ticks"), batch_id)
+        parts = merge_expanded(live_partials(ticks)).withColumn("open_date", utc_date(F.col("bucket_ms")))
         partials_path = self.path("bar_partials")
         # Bars are small: one task per (interval, day) folder keeps files few.
         partials = write_partitions(parts.withColumn("batch_id", F.lit(batch_id)).repartition("interval", "open_date"),
@@ -125,10 +110,14 @@ class LiveJob(TickJob):
                                           bar_json(interval_ms_col()).alias("value")),
                         self.path("bars_topic"), batch_id)
             previous = read_last_before(spark, self.path("latest_bar"), batch_id)
-            candidates = store_cols
+            # A bar lives for a minute after its last change; of two versions of the
+            # same bar the later written counts.
+            candidates = (store_cols.withColumn("written_at", F.current_timestamp())
+                          .withColumn("expires_at", F.col("written_at") + F.expr("INTERVAL 60 SECONDS")))
             if previous is not None:
-                candidates = candidates.unionByName(previous.select(*store_cols.columns))
-            latest = top_n_per_key(candidates, ["symbol", "interval"], [F.col("open_time").desc()], 1)
+                candidates = candidates.unionByName(previous.select(*candidates.columns))
+            latest = top_n_per_key(candidates, ["symbol", "interval"],
+                                   [F.col("open_time").desc(), F.col("written_at").desc()], 1)
             write_batch(latest.withColumn("store_key", F.concat(F.lit("kline:"), F.col("symbol"), F.lit(":"),
                                                                 F.col("interval"), F.lit(":latest"))),
                         self.path("latest_bar"), batch_id)

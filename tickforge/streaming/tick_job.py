@@ -13,12 +13,13 @@ One ``foreachBatch`` query over the raw message stream.  For every micro-batch:
 
 Every output is written per batch id (see ``sinks.versions``), and the stream
 checkpoint records which batches are done, so a restart resumes with the same
-outputs as an uninterrupted run.
+outputs as an uninterrupted run.  The source bounds the size of a micro-batch
+(``maxFilesPerTrigger``, ``maxOffsetsPerTrigger``), and with it the ticks that the
+sequential detector holds of one symbol.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,10 +37,6 @@ from tickforge.sources.messages import parse_messages
 from tickforge.sources.tables import spread
 
 
-# Steps of one micro-batch are written under batch ids batch * STEPS_PER_BATCH + step.
-STEPS_PER_BATCH = 10_000
-
-
 @dataclass
 class TickJob:
     """Paths and parameters of one deployment of the tick job."""
@@ -49,10 +46,6 @@ class TickJob:
     large_order_threshold: int = 50000
     window_ms: int = 10_000
     crash_threshold: str = "0.02"
-    # Largest number of messages handled in one step.  A bigger micro-batch is
-    # cut by arrival time into steps run in order, so no per-symbol group of
-    # the sequential detector grows with the size of a batch.
-    max_rows_per_step: int = 2_000_000
 
     def path(self, name: str) -> str:
         return f"{self.out_dir.rstrip('/')}/{name}"
@@ -70,35 +63,11 @@ class TickJob:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = self.parse(batch)
         try:
-            for step, part in enumerate(self.steps(parsed)):
-                self._process(part, batch_id * STEPS_PER_BATCH + step)
+            self.process_parsed(parsed, batch_id)
         finally:
             parsed.unpersist()
 
-    def steps(self, parsed: DataFrame) -> list[DataFrame]:
-        """The batch cut into arrival-ordered steps of at most about
-        ``max_rows_per_step`` rows.  Cuts fall between distinct arrival times,
-        so (received_at, msg_id) order is kept across steps, and the cut points
-        are computed from the data, so a retried batch is cut the same way."""
-        rows = parsed.count()
-        count = min(STEPS_PER_BATCH, math.ceil(rows / self.max_rows_per_step))
-        if count <= 1:
-            return [parsed]
-        arrival = F.unix_micros("received_at")
-        quantiles = [i / count for i in range(1, count)]
-        cuts = sorted(set(parsed.select(F.percentile_approx(arrival, quantiles, 10_000)).first()[0]))
-        parts, low = [], None
-        for cut in cuts + [None]:
-            cond = F.lit(True)
-            if low is not None:
-                cond = cond & (arrival > low)
-            if cut is not None:
-                cond = cond & (arrival <= cut)
-            parts.append(parsed.filter(cond))
-            low = cut
-        return parts
-
-    def _process(self, parsed: DataFrame, batch_id: int) -> None:
+    def process_parsed(self, parsed: DataFrame, batch_id: int) -> None:
         spark = parsed.sparkSession
         write_batch(parsed.filter(F.col("reason").isNotNull())
                     .select("msg_id", "received_at", "msg_key", "payload", "reason"),
