@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickforge.llm.grouping import banded_groups, comparison_tasks, connected_components, linked_pairs, spanning_links
-from tickforge.llm.tables import id_and_text, public_id, stored
+from tickforge.llm.tables import id_and_text, public_id
+from tickforge.session import stored
 
 DIGITS = 256
 BANDS, BAND_DIGITS = 64, 16

@@ -15,7 +15,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.llm.tables import NO_ID, read_table, stored
+from tickforge.llm.tables import NO_ID, read_table
+from tickforge.session import stored
 
 MIN_CHARS = 20
 MIN_DOCS = 3

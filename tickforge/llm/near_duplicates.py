@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.llm.grouping import banded_groups, comparison_tasks, connected_components, linked_pairs, spanning_links
-from tickforge.llm.tables import id_and_text, offsets, public_id, read_table, stored, text_batches
+from tickforge.llm.tables import id_and_text, offsets, public_id, read_table, text_batches
+from tickforge.session import stored
 
 WORDS = 5
 PERCENT = 80

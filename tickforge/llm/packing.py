@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickforge.llm.tables import id_and_text, offsets, public_id, read_table, stored, text_batches
+from tickforge.llm.tables import id_and_text, offsets, public_id, read_table, text_batches
 from tickforge.llm.tokens import encoder_for, tokenizer_json
+from tickforge.session import stored
 
 CAPACITY = 1024
 END_ID = 2

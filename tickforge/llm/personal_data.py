@@ -22,7 +22,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.llm.tables import id_and_text, public_id, read_table, stored, text_batches
+from tickforge.llm.tables import id_and_text, public_id, read_table, text_batches
+from tickforge.session import stored
 
 KINDS = ("email", "ip", "card", "phone")
 # The trees learn from at most about so many proposals, chosen by hash.

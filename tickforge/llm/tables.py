@@ -1,4 +1,4 @@
-"""Reading documents, landing intermediate tables and walking Arrow batches."""
+"""Reading documents and walking Arrow batches."""
 
 from __future__ import annotations
 
@@ -10,8 +10,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.session import run_dir
-
 # Stands for a null document id inside the operators; below every real id.
 NO_ID = -(2**63)
 
@@ -32,17 +30,6 @@ def public_id(column: str = "doc_id") -> F.Column:
     return F.when(F.col(column) != NO_ID, F.col(column)).alias(column)
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written once below ``spark.checkpoint.dir`` and read back.
-
-    Cuts the lineage with files that every executor reaches, so a lost
-    executor costs only its running tasks.
-    """
-    path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_batches(batches: Iterator[pa.RecordBatch], column: str = "text",
                  max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``max_bytes`` of text (one row at least)."""
