@@ -32,7 +32,11 @@ def public_id(column: str = "doc_id") -> F.Column:
 
 def text_batches(batches: Iterator[pa.RecordBatch], column: str = "text",
                  max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``max_bytes`` of text (one row at least)."""
+    """The same rows in batches of about ``max_bytes`` of text (one row at least).
+
+    At the end, Arrow's freed memory goes back to the system: Python workers live on
+    from task to task and would keep it.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -41,6 +45,7 @@ def text_batches(batches: Iterator[pa.RecordBatch], column: str = "text",
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for start, stop in zip(cuts, cuts[1:]):
             yield batch.slice(start, stop - start)
+    pa.default_memory_pool().release_unused()
 
 
 def offsets(counts: np.ndarray) -> np.ndarray:
