@@ -27,7 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Takes repeated lines out of all documents but one."""
+    """Takes repeated lines out of all documents but one, and drops those that others hold whole."""
     return drop_repeated_lines(docs)
 
 

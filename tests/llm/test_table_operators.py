@@ -94,6 +94,20 @@ def test_blocks_reach_aliases_and_allows_go_first(spark):
     assert filter_pages(table.limit(0), rules).count() == 0
 
 
+def test_many_copies_end_as_one_document(spark, tmp_path):
+    import corpus_pipeline
+
+    text = "The first line that all copies share\n\nThe second line that all copies share"
+    docs = [(i, text) for i in range(6)] + [(10, "A text of its own that nobody copies"), (11, f"{text}\nmore"), (12, ""), (13, None)]
+    headed = "Contents\nThis long line stands below a short one"
+    docs += [(i, headed) for i in range(20, 25)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    for stage in (corpus_pipeline.drop_lines, corpus_pipeline.keep_one_of_each_group):
+        docs = stage(spark, docs, str(tmp_path))
+    assert {r.doc_id: r.text for r in docs.collect()} == {
+        10: "A text of its own that nobody copies", 11: f"{text}\nmore", 12: "", 13: None, 24: headed}
+
+
 def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")

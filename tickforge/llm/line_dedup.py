@@ -74,6 +74,11 @@ def mark_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: i
     that share a doc_id, or have none, count as one document when it is decided
     which one keeps a line.
     """
+    return _marked(docs, min_chars, min_docs).select("doc", "kept", "n_lines", "n_dropped")
+
+
+def _marked(docs: DataFrame, min_chars: int, min_docs: int, find_copies: bool = False) -> DataFrame:
+    """Adds the column copied: whether lines go and a larger doc_id has the same whole text."""
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)).alias("doc_id"),
                        F.coalesce(docs["text"], F.lit("")).alias("text")).withColumn("version", F.xxhash64("text"))
     lines = stored(rows.select("doc_id", "version", F.explode(F.array_distinct(F.array_compact(
@@ -84,19 +89,32 @@ def mark_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: i
         runs.add(lines.where(batch == number))
     dropped = lines.join(runs.held_by(min_docs), "line").where("doc_id != keeper").groupBy(
         "doc_id", "version").agg(F.collect_set("line").alias("dropped"))
+    copied = F.lit(False)
+    if find_copies:
+        copies = lines.groupBy("version").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where(
+            "first_id != last_id").drop("first_id")
+        dropped = dropped.join(copies, "version", "left")
+        copied = F.coalesce(F.col("doc_id") < F.col("last_id"), F.lit(False))
     every = F.split("text", "\n")
     pairs = F.arrays_zip(every.alias("line"), line_hashes(F.col("text"), min_chars).alias("hash"))
     stay = F.when(F.col("dropped").isNull(), every).otherwise(F.transform(F.filter(
         pairs, lambda pair: pair["hash"].isNull() | ~F.array_contains("dropped", pair["hash"])), lambda pair: pair["line"]))
-    return rows.join(dropped, ["doc_id", "version"], "left").select("doc", every.alias("every"), stay.alias("stay")).select(
-        "doc", F.array_join("stay", "\n").alias("kept"), F.size("every").cast("long").alias("n_lines"),
+    return rows.join(dropped, ["doc_id", "version"], "left").select(
+        "doc", every.alias("every"), stay.alias("stay"), copied.alias("copied")).select(
+        "doc", "copied", F.array_join("stay", "\n").alias("kept"), F.size("every").cast("long").alias("n_lines"),
         (F.size("every") - F.size("stay")).cast("long").alias("n_dropped"))
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
-    """``docs`` with the repeated lines taken out of ``text``; a text that loses nothing stays as it is."""
+    """``docs`` with the repeated lines taken out of ``text``; a text that loses nothing stays as it is.
+
+    A document that loses lines goes altogether if it has no words left, or if
+    a larger doc_id has the same text: others hold all that it had.
+    """
     text = F.when(F.col("n_dropped") > 0, F.col("kept")).otherwise(F.col("doc.text"))
-    return mark_repeated_lines(docs, min_chars, min_docs).select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+    left = _marked(docs, min_chars, min_docs, find_copies=True).where(
+        (F.col("n_dropped") == 0) | (~F.col("copied") & F.col("kept").rlike(r"\S")))
+    return left.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
 
 
 def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
