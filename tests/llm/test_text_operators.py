@@ -79,6 +79,19 @@ def test_look_alikes_are_found_too(spark):
     assert find_personal_data(table(spark, [])).count() == 0
 
 
+def test_look_alikes_may_be_as_common_as_certain_formats(spark):
+    # All numbers are made up.
+    rng = random.Random(8)
+    number = lambda: f"({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}"
+    others = [lambda: f"part {rng.randint(10**6, 10**7)} of it", lambda: f"on 2024-0{rng.randint(1, 9)}-17 12 of them",
+              lambda: f"version 10.0.{rng.randint(10000, 99999)}.1288 is out"]
+    texts = [f"call +1 {number()} now" for _ in range(300)] + [f"call 1 {number()} now" for _ in range(300)]
+    texts += [others[i % 3]() for i in range(300)]
+    rows = {r.doc_id: r for r in find_personal_data(table(spark, texts)).collect()}
+    assert [redact(texts[i], rows[i + 1].spans) for i in range(300, 600)] == ["call <phone> now"] * 300
+    assert not any(rows[i + 1].spans for i in range(600, 900))
+
+
 def test_fingerprints_follow_edits(spark):
     rng = random.Random(5)
     base = "".join(rng.choices("abcdefgh é", k=3000))

@@ -3,11 +3,13 @@
 Four formats are certain: e-mail and IP addresses, card numbers that pass their
 check digit, and international phone numbers.  Generators propose far more: any
 run of digits and separators as a card, phone or IP address, and anything
-around an ``@`` as an e-mail address.  Gradient-boosted trees see the format
-and the surroundings of a proposal, but not what makes a format certain (the
-check digit, the plus sign, the range of a part, the strict alphabet), and
-learn from all proposals which look like the certain ones.  A threshold for
-each kind is set on proposals kept aside, and what passes it is redacted too.
+around an ``@`` as an e-mail address.  What fits no kind (a wrong number of
+digits, a date, a version) is surely none.  The rest are look-alikes, which may
+be personal data or not.  Gradient-boosted trees see the format and the
+surroundings of a proposal, but not what makes a format certain (the check
+digit, the plus sign, the strict alphabet), and learn to tell the certain ones
+from those that fit no kind.  A threshold for each kind is set so that it keeps
+nearly all certain ones kept aside; look-alikes that pass it are redacted too.
 """
 
 from __future__ import annotations
@@ -29,7 +31,8 @@ KINDS = ("email", "ip", "card", "phone")
 # The trees learn from at most about so many proposals, chosen by hash.
 TRAINING_ROWS = 50_000
 TREES, DEPTH = 8, 4
-PRECISION = 0.9
+# The part of the certain spans that a threshold keeps.
+KEPT = 0.95
 
 _AT = re.compile("@")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]+)+")
@@ -40,6 +43,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NUMBER = re.compile(r"\(?[0-9](?:[ ().-]{0,2}[0-9])++")
 _ADDRESS = re.compile(r"[^\s<>\"']+")
+_DATE = re.compile(r"(?:19|20)[0-9]{2}([-. ])[01]?[0-9]\1[0-3]?[0-9](?![0-9])|[0-3]?[0-9]([-. ])[0-3]?[0-9]\2(?:19|20)[0-9]{2}(?![0-9])")
+_VERSION = re.compile(r"[0-9]+(?:\.[0-9]+)*\.[0-9](?:\.[0-9]+)*")
 _FIELDS = "row long, first long, last long, kind int, certain boolean, features array<double>"
 
 
@@ -90,8 +95,27 @@ def _features(text: str, start: int, end: int) -> list[float]:
         sum(c.isalpha() for c in before), sum(c.isalpha() for c in after))]
 
 
-def proposals(text: str, certain: list[tuple[int, int, int]]) -> list[tuple[int, int, int, bool, list[float]]]:
-    """(start, end, kind, whether certain, features) of all that might be personal data."""
+def _fitting_kinds(span: str) -> list[int]:
+    """The kinds that a span without a certain format may still be."""
+    if "@" in span:
+        name, _, domain = span.strip("@").partition("@")
+        return [0] if name[-1:].isalnum() and "@" not in domain and re.search(r"\w\.\w", domain) else []
+    digits, parts = _digits(span), re.findall("[0-9]+", span)
+    kinds = [1] if len(parts) == 4 and all(len(part) < 4 and int(part) <= 255 for part in parts) else []
+    if 12 <= len(digits) <= 19 and _passes_check_digit(digits):
+        kinds.append(2)
+    if 9 <= len(digits) <= 15 and not _DATE.match(span) and not _VERSION.fullmatch(span):
+        kinds.append(3)
+    return kinds
+
+
+def proposals(text: str, certain: list[tuple[int, int, int]]) -> list[tuple[int, int, int, bool | None, list[float]]]:
+    """(start, end, kind, whether certain, features) of all that might be personal data.
+
+    A look-alike has None for certain, and what fits no kind has False.  A number
+    that only its check digit keeps from being a card is no example for cards,
+    as the features do not show the difference.
+    """
     found = [(start + (kind == 3), end, kind, True) for start, kind, end in certain]
     taken, reach = [], 0
     for start, _, end in certain:
@@ -109,7 +133,12 @@ def proposals(text: str, certain: list[tuple[int, int, int]]) -> list[tuple[int,
         while position < len(taken) and taken[position][1] <= start:
             position += 1
         if position == len(taken) or taken[position][0] >= end:
-            found += [(start, end, kind, False) for kind in kinds]
+            fitting = _fitting_kinds(text[start:end])
+            if fitting:
+                found += [(start, end, kind, None) for kind in fitting]
+            else:
+                card = 12 <= len(_digits(text[start:end])) <= 19
+                found += [(start, end, kind, False) for kind in kinds if kind != 2 or not card]
     return [(*span, [float(span[2]), *_features(text, span[0], span[1])]) for span in found]
 
 
@@ -135,40 +164,46 @@ def scan_texts(docs: DataFrame) -> DataFrame:
         "row", F.monotonically_increasing_id())
 
 
-def judged_proposals(proposed: DataFrame, precision: float = PRECISION) -> DataFrame:
-    """(row, first, last, kind) of the uncertain ``proposed`` spans that the trees accept.
+def judged_proposals(proposed: DataFrame, kept: float = KEPT) -> DataFrame:
+    """(row, first, last, kind) of the look-alikes in ``proposed`` that the trees accept.
 
-    For each kind, the threshold is the lowest score from which on at least
-    ``precision`` of the proposals kept aside are certain ones.  Without
-    examples of both sorts nothing is accepted.
+    For each kind, the threshold is the highest score that at least ``kept`` of
+    the certain spans kept aside reach.  Without certain spans, or without any
+    that fit no kind, nothing is accepted.
     """
+    nothing = proposed.limit(0).select("row", "first", "last", "kind")
     counts = {row["certain"]: row["count"] for row in proposed.groupBy("certain").count().collect()}
-    if len(counts) < 2:
-        return proposed.limit(0).select("row", "first", "last", "kind")
+    if len(counts) < 3:
+        return nothing
     place = F.pmod(F.xxhash64("row", "first", "kind"), F.lit(1_000_000))
     rows = proposed.withColumn("label", F.col("certain").cast("double")).withColumn("vector", array_to_vector("features"))
-    share = min(1.0, TRAINING_ROWS / sum(counts.values()))
+    # Both sorts give about as many examples at most, and weigh alike however rare one is.
+    used = {sort: min(counts[sort], TRAINING_ROWS / 2) for sort in (True, False)}
+    share = F.when(F.col("certain"), used[True] / counts[True]).otherwise(used[False] / counts[False])
+    weight = F.when(F.col("certain"), max(1.0, used[False] / used[True])).otherwise(max(1.0, used[True] / used[False]))
     aside = place % 4 == 0
-    training = rows.where(~aside & (place < int(share * 1_000_000))).select("label", "vector")
+    training = rows.where(F.col("certain").isNotNull() & ~aside & (place < share * 1_000_000)).select(
+        "label", "vector", weight.alias("weight"))
     if training.agg(F.count_distinct("label")).first()[0] < 2:
-        return proposed.limit(0).select("row", "first", "last", "kind")
-    model = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=1).fit(training)
-    scored = stored(model.transform(rows).select(
+        return nothing
+    model = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="weight", maxIter=TREES, maxDepth=DEPTH, seed=1).fit(training)
+    scored = stored(model.transform(rows.where("certain is null or certain")).select(
         "row", "first", "last", "kind", "certain", aside.alias("aside"),
         F.floor(vector_to_array("probability")[1] * 100).cast("int").alias("score")), "personal_data")
-    tested = scored.where("aside").groupBy("kind", "score").agg(
-        F.count("*").alias("all"), F.count_if("certain").alias("right")).collect()
+    tested = scored.where("aside and certain").groupBy("kind", "score").count().collect()
     thresholds = {}
-    for kind in range(len(KINDS)):
-        every = right = 0
-        for row in sorted((row for row in tested if row["kind"] == kind), key=lambda row: -row["score"]):
-            every, right = every + row["all"], right + row["right"]
-            if right >= precision * every:
-                thresholds[kind] = row["score"]
+    for kind in {row["kind"] for row in tested}:
+        scores = sorted(((row["score"], row["count"]) for row in tested if row["kind"] == kind), reverse=True)
+        reached, total = 0, sum(count for _, count in scores)
+        for score, count in scores:
+            reached += count
+            if reached >= kept * total:
+                thresholds[kind] = score
+                break
     passed = reduce(lambda one, two: one | two, [
         (F.col("kind") == kind) & (F.col("score") >= score) for kind, score in thresholds.items()], F.lit(False))
     best = F.max(F.struct("score", "last", "kind")).alias("best")
-    return scored.where(~F.col("certain") & passed).groupBy("row", "first").agg(best).select(
+    return scored.where(F.col("certain").isNull() & passed).groupBy("row", "first").agg(best).select(
         "row", "first", "best.last", "best.kind")
 
 
