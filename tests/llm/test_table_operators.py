@@ -94,6 +94,20 @@ def test_blocks_reach_aliases_and_allows_go_first(spark):
     assert filter_pages(table.limit(0), rules).count() == 0
 
 
+def test_blocks_reach_the_declared_pages_alone(spark):
+    canonical = '<link rel="canonical" href="{}">'.format
+    pages = [
+        ("https://shop.org/item?id=1", canonical("https://bad.net/a"), "block"), ("https://shop.org/item?id=2", None, "allow"),
+        ("http://www.shop.org/item/?utm_source=x&id=1#top", None, "block"), ("https://shop.org/item", None, "allow"),
+        ("https://one.org/a/b.html", canonical("//bad.net/q"), "block"), ("https://one.org/a/c.html", canonical("page2.html"), "block"),
+        ("https://one.org/a/page2.html", canonical("https://bad.net/b"), "block"), ("https://one.org/e/f/g", canonical("../../a/./page2.html?gclid=1"), "block"),
+        ("https://two.org", canonical("list?a=1&amp;b=2"), "block"), ("https://two.org/list?a=1&b=2", canonical("https://bad.net/c"), "block"),
+        ("https://two.org/x", canonical("http://www.one.org/a/page2/"), "block"), ("https://two.org/y", canonical("mailto:a"), "allow")]
+    rules = spark.createDataFrame([("bad.net/", "block")], "rule string, decision string")
+    table = spark.createDataFrame([(i, url, html) for i, (url, html, _) in enumerate(pages)], "page_id long, url string, html string")
+    assert {pages[r.page_id][0]: r.verdict for r in filter_pages(table, rules).collect()} == {url: verdict for url, _, verdict in pages}
+
+
 def test_many_copies_end_as_one_document(spark, tmp_path):
     import corpus_pipeline
 

@@ -21,6 +21,9 @@ from tickforge.session import stored
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+_QUERY = r"(?s)^.*?://[^?#]*\?([^#]*)"
+# Parameters that tell where a visitor comes from, not which page is shown.
+_TRACKING = r"(?i)^(utm(_\w+)?|fbclid|gclid|dclid|gbraid|wbraid|msclkid|yclid|twclid|igshid|mc_cid|mc_eid|_ga|_gl)(=|$)"
 _CANONICAL = r"""(?i)<link\s(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)"""
 _REFRESH = r"""(?i)<meta\s(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\burl\s*=\s*["']?([^"'\s>]+)"""
 
@@ -36,22 +39,50 @@ def url_path(url: Column) -> Column:
 
 
 def plain_url(url: Column) -> Column:
-    """The form to which the usual redirects lead: https, no www. or m., no query, fragment, suffix or end slash."""
+    """The form to which the usual redirects lead: https, no www. or m., no tracking, fragment, suffix or end slash.
+
+    All other parameters stay, as they may choose the page.
+    """
     host = F.regexp_replace(url_host(url), r"^(www|m)\.", "")
-    return F.concat(F.lit("https://"), host, F.regexp_replace(url_path(url), r"(/|/index)?(\.html?)?/?$", ""))
+    query = F.array_join(F.filter(F.split(F.regexp_extract(url, _QUERY, 1), "&"), lambda part: (part != "") & ~part.rlike(_TRACKING)), "&")
+    return F.concat(F.lit("https://"), host, F.regexp_replace(url_path(url), r"(/|/index)?(\.html?)?/?$", ""),
+                    F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))
+
+
+def _without_dots(path: Column) -> Column:
+    """``path`` with its parts ``.`` and ``..`` resolved."""
+    parts = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+    return F.array_join(F.aggregate(parts, F.array().cast("array<string>"), lambda done, part: F.when(part == ".", done).when(
+        part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(F.concat(done, F.array(part)))), "/")
+
+
+def resolved_url(target: Column, url: Column) -> Column:
+    """The whole address of ``target`` as a link on the page ``url``; null for none and for what is no web address."""
+    scheme, path = F.regexp_extract(url, r"(?s)^(.*?:)//", 1), url_path(url)
+    home = F.concat(scheme, F.lit("//"), url_host(url))
+    folder = F.concat(F.regexp_replace(path, r"[^/]*$", ""), F.when(path == "", "/").otherwise(""))
+    start, rest = F.regexp_extract(target, r"(?s)^([^?#]*)", 1), F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    return F.when((target == "") | target.startswith("#"), None).when(
+        target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(target.contains("://"), target)).when(
+        target.startswith("//"), F.concat(scheme, target)).when(
+        target.startswith("?"), F.concat(home, path, target)).when(
+        target.startswith("/"), F.concat(home, _without_dots(start), rest)).otherwise(
+        F.concat(home, _without_dots(F.concat(folder, start)), rest))
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """(a, b): each url of ``pages`` (url, html) with its plain form and with what the page declares."""
-    home = F.concat(F.regexp_extract("url", r"^(.*?://)", 1), url_host(F.col("url")))
+    """(a, b): each url of ``pages`` (url, html) with what the page declares, and all of these with their plain forms."""
+    url = F.col("url")
 
     def declared(pattern: str) -> Column:
-        target = F.regexp_extract("html", pattern, 1)
-        return F.when(target.startswith("/") & ~target.startswith("//"), F.concat(home, target)).when(
-            target.contains("://"), target)
-
-    targets = F.array_compact(F.array(plain_url(F.col("url")), declared(_CANONICAL), declared(_REFRESH)))
-    return pages.where(F.col("url").contains("://")).select(F.col("url").alias("a"), F.explode(targets).alias("b"))
+        return resolved_url(F.replace(F.regexp_extract("html", pattern, 1), F.lit("&amp;"), F.lit("&")), url)
+
+    found = pages.where(url.contains("://")).select(
+        "url", F.array_compact(F.array(declared(_CANONICAL), declared(_REFRESH))).alias("targets"))
+    link = lambda a, b: F.struct(a.alias("a"), b.alias("b"))
+    return found.select(F.explode(F.concat(
+        F.array(link(url, plain_url(url))), F.transform("targets", lambda target: link(url, target)),
+        F.transform("targets", lambda target: link(target, plain_url(target))))).alias("link")).select("link.*")
 
 
 def fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
