@@ -59,12 +59,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tickforge/{job}/run-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written once below ``spark.checkpoint.dir`` and read back.
+def stored(df: DataFrame, job: str, **options: str) -> DataFrame:
+    """``df`` written once below ``spark.checkpoint.dir`` and read back; ``options`` are those of the Parquet writer.
 
     Cuts the lineage with files that every executor reaches, so a lost
     executor costs only its running tasks.
     """
     path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
