@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tickforge.llm import token_files
 from tickforge.llm.tokens import tokenizer_json
 
-TEXTS = [None, "", " ", "Hello, world!", "Hello, world!", "é" * 3000, "a b " * 2000, "<|endoftext|>", "x\n\n  y\t　z", "12 345,678"]
+TEXTS = [None, "", " ", "Hello, world!", "Hello, world!", "é" * 3000, "a b " * 2000, "<|endoftext|>", "a<|endoftext|> b", "a|b | c", "x\n\n  y\t　z", "12 345,678"]
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +24,6 @@ def tokenizer():
 
 def test_round_trip_in_order(spark, tokenizer, tmp_path):
     plain = Tokenizer.from_str(tokenizer)
-    plain.encode_special_tokens = True
     docs = spark.createDataFrame([(100 - 7 * i, text, 1) for i, text in enumerate(TEXTS)], "doc_id long, text string, ids int")
     token_files.write_token_files(token_files.token_table(docs, tokenizer), str(tmp_path / "files"))
     rows = token_files.read_token_files(spark, str(tmp_path / "files")).collect()

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickforge.llm.tables import id_and_text, offsets, public_id, read_table, text_batches
-from tickforge.llm.tokens import encoder_for, tokenizer_json
+from tickforge.llm.tokens import TokenizerEncoder, tokenizer_json
 from tickforge.session import stored
 
 CAPACITY = 1024
@@ -49,7 +49,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capacity
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_for(definition.value)
+        encoder = TokenizerEncoder(definition.value)
         for batch in text_batches(batches):
             ids, counts = encoder.encode(batch.column("text"))
             ends = np.cumsum(counts, dtype=np.int64)
@@ -135,7 +135,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Offsets in a sequence have no gaps.  Equal rows are separate pieces; an
     empty input gives an empty result.
     """
-    kept = stored(pieces.withColumn("row_number_", F.monotonically_increasing_id()), "packing")
+    kept = stored(pieces.withColumn("row_number_", F.monotonically_increasing_id()), "packing", compression="zstd")
     counts = {row["length"]: row["count"] for row in kept.groupBy("length").count().collect()}
     places = _places(fill_patterns(counts, capacity))
 
@@ -163,16 +163,21 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def packed_sequences(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capacity: int = CAPACITY) -> DataFrame:
-    """Training sequences: sequence_id, doc_ids and lengths of the pieces in order, token_ids."""
+    """Training sequences of up to ``capacity`` token_ids.
+
+    doc_ids, starts and lengths tell, in the order of the ids, which document each
+    piece is from, how many of its ids come before the piece, and its length.
+    """
     placed = pack_pieces(token_pieces(docs, tokenizer, end_id, capacity), capacity)
-    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids")))
 
     @F.pandas_udf("array<int>")
     def token_ids(joined: pd.Series) -> pd.Series:
         return joined.map(lambda part: np.frombuffer(part, "<u4").astype(np.int32))
 
     return placed.groupBy("sequence_id").agg(parts.alias("parts")).select(
-        "sequence_id", F.col("parts.doc_id").alias("doc_ids"), F.col("parts.length").alias("lengths"),
+        "sequence_id", F.col("parts.doc_id").alias("doc_ids"), F.col("parts.start").alias("starts"),
+        F.col("parts.length").alias("lengths"),
         token_ids(F.aggregate("parts.ids", F.lit(b""), F.concat)).alias("token_ids"))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickforge.llm.tables import id_and_text, offsets, public_id, read_table, text_batches
-from tickforge.llm.tokens import encoder_for, tokenizer_json
+from tickforge.llm.tokens import TokenizerEncoder, tokenizer_json
 from tickforge.session import run_dir, stored
 
 END_ID = 1
@@ -138,7 +138,7 @@ def token_table(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFr
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_for(definition.value)
+        encoder = TokenizerEncoder(definition.value)
         for batch in text_batches(batches):
             ids, counts = encoder.encode(batch.column("text"))
             flat = np.insert(ids, np.cumsum(counts, dtype=np.int64), end_id).astype("<u4")
@@ -213,7 +213,8 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
             number += 1
 
     order = [F.col("doc_id"), F.crc32("bits")]
-    packed = tokens.mapInArrow(compress, "doc_id long, count long, offsets array<long>, bits binary")
+    # Ordering reads its input twice, so documents are compressed once before it.
+    packed = stored(tokens.mapInArrow(compress, "doc_id long, count long, offsets array<long>, bits binary"), "compressed")
     packed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(blocks, BLOCK_FIELDS).write.parquet(f"{path}/blocks")
 
 
@@ -251,7 +252,7 @@ def token_file_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all documents as token files and reads them back: place, length and checksum of each."""
     tokens = token_table(read_table(spark, data_dir, "documents"), tokenizer_json("word_bpe_49k.json"))
     path = run_dir(spark, "token_files")
-    write_token_files(stored(tokens, "tokens"), path)
+    write_token_files(stored(tokens, "tokens", compression="zstd"), path)
     return read_token_files(spark, path).select(
         public_id(), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))

@@ -3,14 +3,14 @@
 A byte-pair tokenizer first splits a text by a pattern and then encodes the
 parts one by one.  Cutting a text only where that pattern always cuts (before
 white space that follows other text, and between a letter and the punctuation
-after it) leaves the ids unchanged, and most pieces of a corpus repeat.  Each
-Python worker keeps the ids of the pieces that it has met.
+after it) leaves the ids unchanged, and most pieces of a corpus repeat.  An
+encoder keeps the ids of the pieces that it has met; each task makes its own.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +21,10 @@ from tickforge.llm.tables import offsets
 
 _CUT = "\x01"
 _SPACE = r"\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-
-_encoders: dict[str, PieceEncoder] = {}
+# Parts words that are encoded together.
+_MARK = "|"
+# What a known piece takes besides its text and ids.
+_ENTRY_BYTES = 200
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -31,14 +33,6 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-def encoder_for(definition: str) -> PieceEncoder:
-    """This process's encoder for a tokenizer definition, with what it has learned so far."""
-    key = hashlib.sha256(definition.encode()).hexdigest()
-    if key not in _encoders:
-        _encoders[key] = PieceEncoder(definition)
-    return _encoders[key]
-
-
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Pieces of all texts at the cut marks, and the number of pieces of each text."""
     lists = pc.split_pattern(texts, _CUT)
@@ -59,21 +53,41 @@ def _per_group(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 class PieceEncoder:
-    """Encodes Arrow string arrays; holds at most ``max_pieces`` known pieces."""
+    """Encodes Arrow string arrays; subclasses say how a piece and a whole text are encoded.
 
-    def __init__(self, definition: str, max_pieces: int = 600_000):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.max_pieces = max_pieces
+    Texts that hold one of the strings ``whole`` (in any case) are never cut.
+    The ids of known pieces take about ``max_bytes`` at most.
+    """
+
+    def __init__(self, whole: Iterable[str] = (), max_bytes: int = 64 << 20):
+        self.whole = [_CUT, *whole]
+        self.max_bytes = max_bytes
         self.known: dict[str, bytes] = {}
+        self.size = 0
+
+    def encode_pieces(self, pieces: list[str]) -> Iterable[tuple[str, bytes]]:
+        """Each piece, in any order, with its ids (unsigned 32-bit)."""
+        raise NotImplementedError
+
+    def encode_text(self, text: str) -> np.ndarray:
+        raise NotImplementedError
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token ids (uint32) of the texts in order, and the number of ids of each text."""
         texts = texts.cast(pa.large_string())
-        if pc.any(pc.match_substring(texts, _CUT)).as_py():
-            ids = [np.array(e.ids, np.uint32) for e in
-                   self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
-            return np.concatenate([np.empty(0, np.uint32), *ids]), np.array([len(i) for i in ids])
+        uncut = np.zeros(len(texts), bool)
+        for text in self.whole:
+            uncut |= pc.match_substring(texts, text, ignore_case=text != _CUT).to_numpy(zero_copy_only=False)
+        if not uncut.any():
+            return self._encode_cut(texts)
+        ids, counts = self._encode_cut(pc.if_else(pa.array(uncut), "", texts))
+        more = [self.encode_text(text) for text in texts.filter(pa.array(uncut)).to_pylist()]
+        sizes = np.array([len(part) for part in more])
+        ids = np.insert(ids, np.repeat(offsets(counts)[:-1][uncut], sizes), np.concatenate(more))
+        counts[uncut] = sizes
+        return ids, counts
+
+    def _encode_cut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # White space before a space must stay with it, so such texts are cut by pattern.
         runs = pc.match_substring_regex(texts, f"[{_SPACE}] ")
         cut = pc.replace_substring(texts, " ", _CUT + " ")
@@ -92,14 +106,47 @@ class PieceEncoder:
         codes = parts.dictionary_encode()
         words = codes.dictionary.to_numpy(zero_copy_only=False).tolist()
         missing = [word for word in words if word not in self.known]
-        if len(self.known) + len(missing) > self.max_pieces:
-            self.known, missing = {}, words
-        for start in range(0, len(missing), 10_000):
-            some = missing[start:start + 10_000]
-            for word, encoding in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = np.array(encoding.ids, np.uint32).tobytes()
+        if self.size > self.max_bytes:
+            self.known, self.size, missing = {}, 0, words
+        for word, ids in self.encode_pieces(missing):
+            self.known[word] = ids
+            self.size += _ENTRY_BYTES + len(word) + len(ids)
         found = [self.known[word] for word in words]
         ids = np.frombuffer(b"".join(found), np.uint32)
         starts = offsets(np.array([len(part) // 4 for part in found], np.int64))
         ids, counts = _gather(ids, starts, codes.indices.to_numpy())
         return ids, _per_group(counts, per_piece)
+
+
+class TokenizerEncoder(PieceEncoder):
+    """Ids of a tokenizer file, given as its text, without added special tokens.
+
+    A special token's own string in a text gives that token's id, as the
+    tokenizers library does by default.
+    """
+
+    def __init__(self, definition: str, max_bytes: int = 64 << 20):
+        # Spark already runs one task on each core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(definition)
+        super().__init__([token.content for token in self.tokenizer.get_added_tokens_decoder().values()], max_bytes)
+        self.mark = self.encode_text(_MARK)
+
+    def encode_text(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def encode_pieces(self, pieces: list[str]) -> Iterable[tuple[str, bytes]]:
+        """Words go through the tokenizer many at a time, parted by a mark that no word holds."""
+        words = [piece for piece in pieces if piece.removeprefix(" ").isalnum()] if len(self.mark) == 1 else []
+        for start in range(0, len(words), 1000):
+            some = words[start:start + 1000]
+            ids = self.encode_text(_MARK.join([*some, ""]))
+            ends = np.flatnonzero(ids == self.mark)
+            if len(ends) == len(some):
+                data = ids.tobytes()
+                starts = [0, *(4 * ends + 4).tolist()]
+                yield from ((word, data[a:b - 4]) for word, a, b in zip(some, starts, starts[1:]))
+            else:
+                yield from ((word, self.encode_text(word).tobytes()) for word in some)
+        done = set(words)
+        yield from ((piece, self.encode_text(piece).tobytes()) for piece in pieces if piece not in done)
