@@ -14,7 +14,7 @@ from tickforge.llm.languages import language_samples, with_languages
 from tickforge.llm.line_dedup import drop_repeated_lines
 from tickforge.llm.mixing import mix_sources, word_count
 from tickforge.llm.near_duplicates import drop_near_duplicates
-from tickforge.llm.packing import pack_documents
+from tickforge.llm.packing import packed_sequences
 from tickforge.llm.tables import read_table
 from tickforge.llm.tokens import tokenizer_json
 from tickforge.session import stored
@@ -42,8 +42,8 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Packs all documents into training sequences."""
-    return pack_documents(docs, tokenizer_json("byte_bpe_50k.json"))
+    """Packs the token ids of all documents into training sequences."""
+    return packed_sequences(docs, tokenizer_json("byte_bpe_50k.json"))
 
 
 STAGES = [
