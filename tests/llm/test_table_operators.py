@@ -134,4 +134,17 @@ def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
     docs = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long, kept string")
     for (_, stage), ids in zip(corpus_pipeline.STAGES, [{*range(40), 100}, {*range(40), 100}, {*range(40)}, {*range(40)}, {*range(40)}]):
         docs = stage(spark, docs, str(tmp_path))
-        assert {r.doc_id for r in docs.collect()} == ids
+        found = docs.collect()
+        assert {doc_id for row in found for doc_id in ([row.doc_id] if "doc_id" in row else row.doc_ids)} == ids
+    assert all(len(row.token_ids) == sum(row.lengths) for row in found)
+
+
+def test_pipeline_of_no_documents(spark, tmp_path):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, str(tmp_path))
+    assert docs.count() == 0

@@ -172,13 +172,13 @@ def packed_sequences(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capa
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids")))
 
     @F.pandas_udf("array<int>")
-    def token_ids(joined: pd.Series) -> pd.Series:
-        return joined.map(lambda part: np.frombuffer(part, "<u4").astype(np.int32))
+    def token_ids(parts: pd.Series) -> pd.Series:
+        return parts.map(lambda ids: np.frombuffer(b"".join(ids), "<u4").astype(np.int32))
 
     return placed.groupBy("sequence_id").agg(parts.alias("parts")).select(
         "sequence_id", F.col("parts.doc_id").alias("doc_ids"), F.col("parts.start").alias("starts"),
         F.col("parts.length").alias("lengths"),
-        token_ids(F.aggregate("parts.ids", F.lit(b""), F.concat)).alias("token_ids"))
+        token_ids("parts.ids").alias("token_ids"))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
