@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickforge.llm.mixing import mix_sources, mixing_exponent
-from tickforge.llm.packing import fill_patterns, pack_pieces
+from tickforge.llm.packing import NUMBERS, fill_patterns, numbered, pack_pieces
 from tickforge.llm.top_matches import top_matches, whole_vectors
 from tickforge.llm.url_filter import RULES, filter_pages
 
@@ -27,7 +27,8 @@ def first_fit(lengths, room):
 def test_pieces_fill_sequences_without_gaps(spark):
     rng = random.Random(1)
     lengths = [rng.randint(1, 64) for _ in range(700)] + [64] * 30
-    rows = pack_pieces(spark.createDataFrame([(n, "x") for n in lengths], "length long, offset_ string"), 64).collect()
+    pieces = spark.createDataFrame([(n, "x") for n in lengths], "length long, offset_ string")
+    rows = pack_pieces(pieces.mapInArrow(numbered, f"length long, offset_ string, {NUMBERS}"), 64).collect()
     assert sorted(r.length for r in rows) == sorted(lengths)
     sequences = {}
     for r in rows:
@@ -37,7 +38,7 @@ def test_pieces_fill_sequences_without_gaps(spark):
         assert [a for a, _ in parts] == [sum(n for _, n in parts[:i]) for i in range(len(parts))]
         assert sum(n for _, n in parts) <= 64
     assert len(sequences) <= first_fit(lengths, 64)
-    assert pack_pieces(spark.createDataFrame([], "length long")).count() == 0
+    assert pack_pieces(spark.createDataFrame([], f"length long, {NUMBERS}")).count() == 0
     assert [p.times for p in fill_patterns({32: 4, 64: 1}, 64)] == [1, 2]
 
 

@@ -5,18 +5,21 @@ pieces of each length decides how sequences are filled, so the fill patterns
 come from a histogram with one entry per length: for each pattern, the longest
 length left is set and a bitset subset-sum search over the lengths available
 finds what fills the rest best.  The pattern is used as often as the counts
-allow and its pieces are removed.  Spark then numbers the pieces of each length
-and looks up their places.
+allow and its pieces are removed.  Every task numbers its own pieces of each
+length as it makes them; with the counts of the tasks before it, a piece's number
+gives its place.  So the ids move once, to the task that puts their sequence together.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +29,9 @@ from tickforge.session import stored
 
 CAPACITY = 1024
 END_ID = 2
-# Pieces of one length are numbered in groups of about this many rows.
-ROWS_PER_GROUP = 50_000
+NUMBERS = "task_ int, number_ long"
+# Up to this many numbers (24 bytes each) are sent to all tasks; more are joined by key.
+MAX_BROADCAST_ROWS = 400_000
 
 
 class Pattern(NamedTuple):
@@ -44,7 +48,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capacity
     then ``end_id``; a null or empty text is the end id alone.  A longer
     document has full pieces and, if its length is no multiple of ``capacity``,
     a shorter first one.  Returns doc_id, piece (from 0), start (ids of the
-    document before it), length and ids (little-endian unsigned 32-bit).
+    document before it), length, ids, their ids_crc32 (as little-endian unsigned
+    32-bit) and what ``numbered`` adds.
     """
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -62,18 +67,36 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capacity
             start = np.maximum(0, piece * capacity - short)
             length = (piece + 1) * capacity - short - start
             first = offsets(totals)[:-1][document] + start
-            bounds = np.append(first, len(flat)) * 4
+            bounds = np.append(first, len(flat))
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id").take(pa.array(document)),
                 "piece": pa.array(piece, pa.int32()), "start": pa.array(start, pa.int64()),
                 "length": pa.array(length, pa.int64()),
-                "ids": pa.Array.from_buffers(pa.binary(), len(first), [
-                    None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(flat)])})
+                "ids": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat.view(np.int32))),
+                "ids_crc32": pa.array([zlib.crc32(flat[a:b]) for a, b in zip(bounds, bounds[1:])], pa.int64())})
 
-    pieces = id_and_text(docs).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    pieces = id_and_text(docs).mapInArrow(
+        lambda batches: numbered(cut(batches)),
+        f"doc_id long, piece int, start long, length long, ids array<int>, ids_crc32 long, {NUMBERS}")
     return pieces.withColumn("doc_id", public_id())
 
 
+def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches of a task with its number as ``task_`` and each row's, from 0, among the task's rows of equal length."""
+    seen = np.zeros(0, np.int64)
+    for batch in batches:
+        lengths = batch.column("length").to_numpy()
+        counts = np.bincount(lengths, minlength=len(seen))
+        seen = np.pad(seen, (0, len(counts) - len(seen)))
+        order = np.argsort(lengths, kind="stable")
+        numbers = np.empty(len(lengths), np.int64)
+        numbers[order] = np.arange(len(lengths)) - np.repeat(offsets(counts)[:-1] - seen, counts)
+        seen = seen + counts
+        yield pa.record_batch(
+            [*batch.columns, pa.array(np.full(len(lengths), TaskContext.get().partitionId()), pa.int32()), pa.array(numbers)],
+            [*batch.schema.names, "task_", "number_"])
+
+
 def _fullest(counts: Mapping[int, int], room: int) -> dict[int, int]:
     """The available lengths whose sum comes closest to ``room`` without passing it."""
     reachable, steps = 1, []
@@ -131,12 +154,14 @@ def _places(patterns: list[Pattern]) -> dict[int, np.ndarray]:
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` with the sequence_id and the offset of each row.
 
-    Needs a column ``length`` from 1 to ``capacity`` and keeps all others.
-    Offsets in a sequence have no gaps.  Equal rows are separate pieces; an
-    empty input gives an empty result.
+    Needs a column ``length`` from 1 to ``capacity`` and those of ``numbered``,
+    which go; all others stay.  Offsets in a sequence have no gaps.  Equal rows are
+    separate pieces; an empty input gives an empty result.
     """
-    kept = stored(pieces.withColumn("row_number_", F.monotonically_increasing_id()), "packing", compression="zstd")
-    counts = {row["length"]: row["count"] for row in kept.groupBy("length").count().collect()}
+    # Stored, so that a repeated task can't number its pieces anew.
+    kept = stored(pieces, "packing", compression="zstd")
+    tasks = stored(kept.groupBy("length", "task_").count(), "piece_counts")
+    counts = {row["length"]: row["count"] for row in tasks.groupBy("length").agg(F.sum("count").alias("count")).collect()}
     places = _places(fill_patterns(counts, capacity))
 
     @F.pandas_udf("sequence_id long, offset long")
@@ -149,17 +174,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             out[rows, 1] = offset + (ranks - first) % many * value
         return pd.DataFrame(out, columns=["sequence_id", "offset"])
 
-    # Ranks within a length: numbered inside bounded groups, shifted by the groups before.
-    groups = {length: -(-count // ROWS_PER_GROUP) for length, count in counts.items()}
-    split = F.create_map([F.lit(x) for pair in groups.items() for x in pair]) if groups else F.lit(None)
-    keyed = kept.withColumn("group_", F.col("row_number_") % (split[F.col("length")] if groups else F.lit(1)))
-    before = keyed.groupBy("length", "group_").count().withColumn(
-        "before_", F.sum("count").over(Window.partitionBy("length").orderBy("group_")) - F.col("count"))
-    inside = Window.partitionBy("length", "group_").orderBy("row_number_")
-    ranked = keyed.withColumn("rank_", F.row_number().over(inside) - 1).join(
-        before.drop("count"), ["length", "group_"])
-    return (ranked.withColumn("place_", place("length", F.col("rank_") + F.col("before_")))
-            .select(*pieces.columns, "place_.sequence_id", "place_.offset"))
+    before = tasks.select("length", "task_", (
+        F.sum("count").over(Window.partitionBy("length").orderBy("task_")) - F.col("count")).alias("before_"))
+    if tasks.count() <= MAX_BROADCAST_ROWS:
+        before = F.broadcast(before)
+    return (kept.join(before, ["length", "task_"]).withColumn("place_", place("length", F.col("number_") + F.col("before_")))
+            .select(*pieces.drop("task_", "number_").columns, "place_.sequence_id", "place_.offset"))
 
 
 def packed_sequences(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capacity: int = CAPACITY) -> DataFrame:
@@ -168,24 +188,17 @@ def packed_sequences(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capa
     doc_ids, starts and lengths tell, in the order of the ids, which document each
     piece is from, how many of its ids come before the piece, and its length.
     """
-    placed = pack_pieces(token_pieces(docs, tokenizer, end_id, capacity), capacity)
+    placed = pack_pieces(token_pieces(docs, tokenizer, end_id, capacity).drop("piece", "ids_crc32"), capacity)
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids")))
 
-    @F.pandas_udf("array<int>")
-    def token_ids(parts: pd.Series) -> pd.Series:
-        return parts.map(lambda ids: np.frombuffer(b"".join(ids), "<u4").astype(np.int32))
-
     return placed.groupBy("sequence_id").agg(parts.alias("parts")).select(
         "sequence_id", F.col("parts.doc_id").alias("doc_ids"), F.col("parts.start").alias("starts"),
-        F.col("parts.length").alias("lengths"),
-        token_ids("parts.ids").alias("token_ids"))
+        F.col("parts.length").alias("lengths"), F.flatten("parts.ids").alias("token_ids"))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """The pieces of ``docs`` and their places in sequences; a checksum stands for the ids of each piece."""
-    pieces = token_pieces(docs, tokenizer)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    return pack_pieces(token_pieces(docs, tokenizer).drop("ids"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
