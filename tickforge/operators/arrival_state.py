@@ -7,9 +7,12 @@ entries never return, and entries newer than the tick stay.  An alert fires when
 S holds at least two entries, its lowest price is positive and the rounded
 range (max − min) / min exceeds the threshold.
 
-The state of every symbol is tiny (the ticks of the last window), so it is
-carried between micro-batches as a table and the walk runs per symbol with
-``applyInPandas``.  Within a symbol the walk is sequential by definition.
+A symbol's ticks are cut by arrival into parts that are walked side by side.  What a
+part starts with is found first: an entry leaves when a later tick is more than the
+window ahead of it, so of each part only the entries that outlast its own ticks
+matter to the next ones, and the greatest trade time of a part tells which of the
+older entries it ends.  These few rows are carried from part to part per symbol;
+what is left after the last part is carried to the next micro-batch as a table.
 """
 
 from __future__ import annotations
@@ -20,12 +23,13 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DecimalType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
 from tickforge.operators.alerts import alert_id
+from tickforge.session import stored
 
 STATE_SCHEMA = StructType([
     StructField("symbol", StringType()), StructField("seq", LongType()),
@@ -46,7 +50,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _walk(pdf: pd.DataFrame, window_ms: int, threshold: Decimal) -> pd.DataFrame:
-    state = pdf[pdf["__state"]].sort_values("seq")
+    """The alerts of one part, which comes with the entries alive at its start."""
+    state = pdf[pdf["__state"]]
     ticks = pdf[~pdf["__state"]].sort_values(["received_at", "msg_id"])
     symbol = pdf["symbol"].iloc[0]
     alive: dict[int, tuple[int, Decimal]] = {}
@@ -81,29 +86,66 @@ def _walk(pdf: pd.DataFrame, window_ms: int, threshold: Decimal) -> pd.DataFrame
             if rate > threshold:
                 alerts.append(("alert", symbol, None, ts, row.price, row.trade_id, row.quantity,
                                row.amount, rate))
-    kept = sorted(alive.items())
-    rows = alerts + [("state", symbol, i, ts, price, None, None, None, None)
-                     for i, (_, (ts, price)) in enumerate(kept)]
-    return pd.DataFrame(rows, columns=[f.name for f in _OUT_SCHEMA.fields])
+    return pd.DataFrame(alerts, columns=[f.name for f in _OUT_SCHEMA.fields])
+
+
+def _carry(pdf: pd.DataFrame, window_ms: int) -> pd.DataFrame:
+    """The entries alive at the start of each of a symbol's parts, and after the last one (part null).
+
+    ``pdf`` holds, per part, the entries that outlast it and the greatest trade time in it.
+    """
+    symbol, alive, found = pdf["symbol"].iloc[0], [], []
+    pdf = pdf.sort_values(["part", "msg_id", "ts_ms"])
+    for part, rows in pdf.groupby("part"):
+        found += [(symbol, int(part), ts, price) for ts, price in alive]
+        ends = rows["latest"].max() - window_ms
+        alive = [entry for entry in alive if entry[0] >= ends]
+        alive += [(int(ts), price) for ts, price in zip(rows["ts_ms"], rows["price"]) if price is not None]
+    found += [(symbol, None, ts, price) for ts, price in alive]
+    found = pd.DataFrame(found, columns=["symbol", "part", "ts_ms", "price"])
+    return found.astype({"part": "Int64", "ts_ms": "int64"})
+
+
+def _with_parts(ticks: DataFrame, rows_per_part: int) -> DataFrame:
+    """Adds ``part``: slices of the symbol's span of arrival times, from 0, enough for ``rows_per_part`` each."""
+    arrival = F.unix_millis("received_at")
+    spans = ticks.groupBy("symbol").agg(
+        F.min(arrival).alias("__from"), (F.max(arrival) - F.min(arrival) + 1).alias("__span"),
+        F.ceil(F.count("*") / rows_per_part).alias("__parts"))
+    place = (arrival - F.col("__from")) / F.col("__span") * F.col("__parts")
+    return ticks.join(spans, "symbol").withColumn("part", F.floor(place).cast("long")).drop("__from", "__span", "__parts")
 
 
 def arrival_flash_crash(ticks: DataFrame, state: DataFrame | None, window_ms: int = 10_000,
-                        threshold: str = "0.02") -> DataFrame:
-    """Walk ``ticks`` (deduplicated, with received_at and msg_id) per symbol after
+                        threshold: str = "0.02", rows_per_part: int = 200_000) -> DataFrame:
+    """Walks ``ticks`` (deduplicated, with received_at and msg_id) in arrival order after
     the carried ``state`` (STATE_SCHEMA rows).  Returns rows of kind 'alert'
-    (one per alerting tick) and 'state' (the entries alive afterwards)."""
+    (one per alerting tick) and 'state' (the entries alive afterwards).  They are
+    the same for any ``rows_per_part``."""
     limit = Decimal(threshold)
-    cols = ["symbol", "ts_ms", "price", "received_at", "msg_id", "trade_id", "quantity", "amount"]
-    parts = ticks.select(*cols).withColumn("seq", F.lit(None).cast("long")).withColumn("__state", F.lit(False))
+    cols = ["symbol", "part", "ts_ms", "price", "received_at", "msg_id", "trade_id", "quantity", "amount"]
+    parts = _with_parts(ticks, rows_per_part).select(*cols)
+
+    in_part = Window.partitionBy("symbol", "part")
+    later = in_part.orderBy("received_at", "msg_id").rowsBetween(1, Window.unboundedFollowing)
+    marked = parts.select("symbol", "part", "msg_id", "ts_ms", "price", F.max("ts_ms").over(later).alias("after"))
+    outlasts = F.coalesce(F.col("ts_ms") >= F.col("after") - window_ms, F.lit(True))
+    # The greatest trade time of a part always belongs to one of its rows that outlast it.
+    few = marked.where(outlasts).select("symbol", "part", "msg_id", "ts_ms", "price", F.col("ts_ms").alias("latest"))
     if state is not None:
-        carried = state.select(
-            "symbol", "ts_ms", "price", F.lit(None).cast(TimestampType()).alias("received_at"),
-            F.lit(None).cast("long").alias("msg_id"), F.lit(None).cast("string").alias("trade_id"),
-            F.lit(None).cast("decimal(18,8)").alias("quantity"),
-            F.lit(None).cast("decimal(37,16)").alias("amount"), "seq", F.lit(True).alias("__state"))
-        parts = parts.unionByName(carried)
-    return parts.groupBy("symbol").applyInPandas(lambda pdf: _walk(pdf, window_ms, limit),
-                                                 schema=_OUT_SCHEMA)
+        few = few.unionByName(state.select(
+            "symbol", F.lit(-1).cast("long").alias("part"), F.col("seq").alias("msg_id"), "ts_ms", "price",
+            F.col("ts_ms").alias("latest")))
+    carried = few.groupBy("symbol").applyInPandas(
+        lambda pdf: _carry(pdf, window_ms), "symbol string, part long, ts_ms long, price decimal(18,8)")
+    carried = stored(carried, "flash_entries")
+
+    walked = parts.withColumn("__state", F.lit(False)).unionByName(
+        carried.where("part is not null").withColumn("__state", F.lit(True)), allowMissingColumns=True)
+    alerts = walked.groupBy("symbol", "part").applyInPandas(lambda pdf: _walk(pdf, window_ms, limit), schema=_OUT_SCHEMA)
+    left = carried.where("part is null").select(
+        F.lit("state").alias("kind"), "symbol", F.monotonically_increasing_id().alias("seq"), "ts_ms", "price")
+    return alerts.unionByName(left, allowMissingColumns=True)
 
 
 def flash_alert_rows(walked: DataFrame) -> DataFrame:
