@@ -9,7 +9,7 @@ import pytest
 from tickforge.plans.serving import latest_bar
 from tickforge.schemas import TRADE_MESSAGES
 from tickforge.sources.csv_lines import parse_csv_lines
-from tickforge.streaming.live_job import LiveJob, committed_bars
+from tickforge.streaming.live_job import LiveJob, committed_bars, published_bars
 from tickforge.streaming.tick_job import TickJob, committed_alerts, committed_ticks
 
 TRADE = '{"e":"aggTrade","s":"AAABBB","a":7,"p":"2.5","q":"4","T":1793577600000,"m":true}'
@@ -32,7 +32,12 @@ def test_quiet_batches_pass(spark, tmp_path, kind):
     assert committed_alerts(spark, job).count() == 0
     if kind is LiveJob:
         assert sorted(r.interval for r in committed_bars(spark, job).collect()) == ["1h", "1m", "5m"]
-        latest = spark.read.parquet(job.path("latest_bar")).filter("batch_id = 1")
+        assert published_bars(spark, job).count() == 0
+        later = TRADE.replace('"a":7', '"a":8').replace("1793577600000", "1793581300000")
+        job.process(batch(spark, later), 3)
+        job.process(batch(spark, later), 4)
+        assert sorted(r.topic for r in published_bars(spark, job).collect()) == ["kline-1h", "kline-1m", "kline-5m"]
+        latest = spark.read.parquet(job.path("latest_bar")).filter("batch_id = 3")
         assert {(r.expires_at - r.written_at).total_seconds() for r in latest.collect()} == {60.0}
         assert latest_bar(latest, "AAABBB", "1m").count() == 1
         assert latest_bar(latest, "AAABBB", "1m", now_ms=4_000_000_000_000).count() == 0

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import bisect
 import os
 import tempfile
+from datetime import UTC
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,7 +87,7 @@ def test_stream_over_slices_with_restart_equals_batch(spark, sf001, slices):
 
 def test_live_job_over_slices_equals_batch_live_bars(spark, sf001, slices):
     from tickforge.plans import live
-    from tickforge.streaming.live_job import LiveJob, committed_bars
+    from tickforge.streaming.live_job import LiveJob, committed_bars, published_bars
     _, paths = slices
     work = tempfile.mkdtemp(prefix="live-")
     landing = os.path.join(work, "landing")
@@ -102,6 +104,23 @@ def test_live_job_over_slices_equals_batch_live_bars(spark, sf001, slices):
     archived = spark.read.parquet(job.path("archive")).count()
     assert archived == ticks.dedup_ticks(spark, sf001).count()
 
+    # A bar is published once, by the first valid tick 5 s past its window's end.
+    clock = []
+    for tick in sorted(ticks.normalize_trade_messages(spark, sf001).collect(), key=lambda t: (t.received_at, t.msg_id)):
+        if not clock or tick.ts_ms > clock[-1][0]:
+            clock.append((tick.ts_ms, tick.received_at))
+    expected = {}
+    for bar in want:
+        end = (bar[3] - bar[2]).total_seconds()
+        due = int(bar[2].replace(tzinfo=UTC).timestamp() + round(end)) * 1000 + 5000
+        place = bisect.bisect_left(clock, due, key=lambda step: step[0])
+        if place < len(clock):
+            expected[bar[:3]] = clock[place][1]
+    published = published_bars(spark, job).collect()
+    assert {(r.symbol, r.interval, r.open_time): r.published_at for r in published} == {
+        (symbol, interval, start): at for (symbol, interval, start), at in expected.items()}
+    assert len(published) == len(expected)
+
 
 def test_bar_push_trigger_delivers_envelopes(spark, sf001):
     import time

@@ -76,3 +76,6 @@ BARS = ("symbol string, interval string, open_time timestamp, close_time timesta
         "low decimal(18,8), close decimal(18,8), volume decimal(38,8), vwap decimal(38,8), trade_count bigint")
 ALERTS = ("alert_id string, alert_type string, symbol string, trade_id string, timestamp bigint, severity string, "
           "price decimal(18,8), quantity decimal(18,8), amount decimal(37,16), change_rate decimal(38,8)")
+
+# Messages of the per-interval bar topics.
+PUBLISHED_BARS = "symbol string, interval string, open_time timestamp, published_at timestamp, topic string, value string"

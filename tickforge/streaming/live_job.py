@@ -12,24 +12,26 @@ On top of ``TickJob`` (validation, quarantine, dedup, alerts) each micro-batch:
     (interval, open date, batch), then recomputes the bars of every touched
     (interval, open date) from all committed partials and overwrites just those
     partitions of the bar table, which is an idempotent keyed upsert;
-  * upserts the latest bar per (symbol, interval), with its expiry, and publishes the touched
-    bars as messages of the per-interval bar topics.
+  * publishes every bar once, when its window closes: the first valid tick 5 s or more
+    past the window's end has arrived, after which no tick can change the bar.  It becomes
+    a message of its interval's topic and the latest bar of its (symbol, interval), with
+    an expiry.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickforge.functions.epoch import utc_date
+from tickforge.functions.epoch import INTERVAL_MS, utc_date
 from tickforge.operators.bars import merge_expanded, rollup_expanded
 from tickforge.operators.latest import top_n_per_key
 from tickforge.operators.watermark import with_arrival_watermark
-from tickforge.plans.live import WATERMARK_DELAY_MS, late_ticks, live_partials, with_lateness
+from tickforge.plans.live import LIVE_WIDTHS, WATERMARK_DELAY_MS, late_ticks, live_partials, with_lateness
 from tickforge.plans.store import bar_json, interval_ms_col
-from tickforge.schemas import BARS, TICK_COLUMNS
+from tickforge.schemas import BARS, PUBLISHED_BARS, TICK_COLUMNS
 from tickforge.sinks.archive import archive_rows, split_writable
 from tickforge.sinks.versions import read_committed, read_last_before, write_batch, write_partitions
 from tickforge.streaming.tick_job import TickJob
@@ -63,6 +65,9 @@ class LiveJob(TickJob):
         if self.alerts:
             self._alerts(spark, clean, batch_id)
         self._bars(spark, clean, batch_id)
+        if new_carry is not None:
+            clock = marked.where(F.col("ts_ms") > F.coalesce("max_before", F.lit(-1))).select("ts_ms", "received_at")
+            self._publish(spark, clock, carry, new_carry, batch_id)
 
     def _archive(self, clean: DataFrame, batch_id: int) -> None:
         good, dead = split_writable(archive_rows(clean.select(*TICK_COLUMNS)))
@@ -92,38 +97,52 @@ class LiveJob(TickJob):
             cond = c if cond is None else (cond | c)
         history = (partials.filter(cond & (F.col("batch_id") <= batch_id))
                    .drop("open_date", "batch_id"))
-        merged = rollup_expanded(history).persist()
-        try:
-            bars_path = self.path("bars")
-            (merged.withColumn("open_date", utc_date(F.unix_millis("open_time")))
-             .repartition("interval", "open_date")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("interval", "open_date").parquet(bars_path))
-            touched_keys = mine.select("interval", "symbol", F.col("bucket_ms")).distinct()
-            current = (merged.withColumn("bucket_ms", F.unix_millis("open_time"))
-                       .join(touched_keys, ["interval", "symbol", "bucket_ms"], "left_semi"))
-            store_cols = current.select(
-                "symbol", "interval", "open_time", F.col("open").alias("open_price"),
-                F.col("high").alias("high_price"), F.col("low").alias("low_price"),
-                F.col("close").alias("close_price"), "volume", "vwap", "trade_count")
-            write_batch(store_cols.select(F.concat(F.lit("kline-"), F.col("interval")).alias("topic"),
-                                          bar_json(interval_ms_col()).alias("value")),
-                        self.path("bars_topic"), batch_id)
-            previous = read_last_before(spark, self.path("latest_bar"), batch_id)
-            # A bar lives for a minute after its last change; of two versions of the
-            # same bar the later written counts.
-            candidates = (store_cols.withColumn("written_at", F.current_timestamp())
-                          .withColumn("expires_at", F.col("written_at") + F.expr("INTERVAL 60 SECONDS")))
-            if previous is not None:
-                candidates = candidates.unionByName(previous.select(*candidates.columns))
-            latest = top_n_per_key(candidates, ["symbol", "interval"],
-                                   [F.col("open_time").desc(), F.col("written_at").desc()], 1)
-            write_batch(latest.withColumn("store_key", F.concat(F.lit("kline:"), F.col("symbol"), F.lit(":"),
-                                                                F.col("interval"), F.lit(":latest"))),
-                        self.path("latest_bar"), batch_id)
-        finally:
-            merged.unpersist()
+        (rollup_expanded(history).withColumn("open_date", utc_date(F.unix_millis("open_time")))
+         .repartition("interval", "open_date")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("interval", "open_date").parquet(self.path("bars")))
+
+    def _publish(self, spark: SparkSession, clock: DataFrame, carry: int | None, latest_ms: int, batch_id: int) -> None:
+        """Publishes the bars whose windows close in this batch.
+
+        ``clock`` holds the ticks that were later than all before them, ``carry``
+        and ``latest_ms`` the greatest trade time before and after the batch.
+        """
+        due = F.unix_millis("open_time") + interval_ms_col() + F.lit(self.delay_ms)
+        since = 0 if carry is None else carry
+        longest = max(INTERVAL_MS[label] for label, _ in LIVE_WIDTHS) + self.delay_ms
+        closed = (read_committed(spark, self.path("bars"), f"{BARS}, open_date date")
+                  .where(F.col("open_date").between(utc_date(F.lit(max(0, since - longest))), utc_date(F.lit(latest_ms))))
+                  .withColumn("due", due).where((F.col("due") > since) & (F.col("due") <= latest_ms)))
+        # One row per minute and per step of the clock in this batch: few enough for one task.
+        order = Window.orderBy("due", "step").rowsBetween(0, Window.unboundedFollowing)
+        times = closed.select("due").distinct().select("due", F.lit(None).cast("timestamp").alias("received_at"), F.lit(0).alias("step"))
+        times = times.unionByName(clock.select(F.col("ts_ms").alias("due"), "received_at", F.lit(1).alias("step")))
+        times = times.withColumn("published_at", F.first("received_at", ignorenulls=True).over(order)).where("step = 0")
+        bars = closed.join(times.select("due", "published_at"), "due").select(
+            "symbol", "interval", "open_time", "published_at", F.col("open").alias("open_price"),
+            F.col("high").alias("high_price"), F.col("low").alias("low_price"),
+            F.col("close").alias("close_price"), "volume", "vwap", "trade_count")
+        bars = write_batch(bars, self.path("closed_bars"), batch_id)
+        write_batch(bars.select("symbol", "interval", "open_time", "published_at",
+                                F.concat(F.lit("kline-"), F.col("interval")).alias("topic"),
+                                bar_json(interval_ms_col()).alias("value")),
+                    self.path("bars_topic"), batch_id)
+        previous = read_last_before(spark, self.path("latest_bar"), batch_id)
+        candidates = (bars.drop("published_at", "batch_id").withColumn("written_at", F.current_timestamp())
+                      .withColumn("expires_at", F.col("written_at") + F.expr("INTERVAL 60 SECONDS")))
+        if previous is not None:
+            candidates = candidates.unionByName(previous.select(*candidates.columns))
+        latest = top_n_per_key(candidates, ["symbol", "interval"], [F.col("open_time").desc()], 1)
+        write_batch(latest.withColumn("store_key", F.concat(F.lit("kline:"), F.col("symbol"), F.lit(":"),
+                                                            F.col("interval"), F.lit(":latest"))),
+                    self.path("latest_bar"), batch_id)
 
 
 def committed_bars(spark: SparkSession, job: LiveJob) -> DataFrame:
     return read_committed(spark, job.path("bars"), BARS)
+
+
+def published_bars(spark: SparkSession, job: LiveJob) -> DataFrame:
+    """Every closed bar as it was published: its topic, message and moment."""
+    return read_committed(spark, job.path("bars_topic"), PUBLISHED_BARS)
