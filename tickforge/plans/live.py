@@ -22,7 +22,8 @@ from tickforge.operators.dedup import first_arrivals
 from tickforge.operators.watermark import with_arrival_watermark
 from tickforge.plans.ticks import dedup_ticks, normalize_trade_messages
 from tickforge.schemas import TICK_COLUMNS
-from tickforge.session import stored
+from tickforge.session import run_dir, stored
+from tickforge.sinks.bar_store import upsert_bars
 
 LIVE_WIDTHS = (("1m", INTERVAL_MS["1m"]), ("5m", INTERVAL_MS["5m"]), ("1h", INTERVAL_MS["1h"]))
 WATERMARK_DELAY_MS = 5000
@@ -106,11 +107,37 @@ def replay_bars_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return multi_width_bars(ticks, LIVE_WIDTHS, arrival_tick_order(ticks))
 
 
+def live_bar_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full bars that lost late ticks live; they are put over the live bars in a bar store by key.
+
+    ``action`` tells whether the live job had the bar at all, ``late_ticks`` how
+    many ticks it missed.
+    """
+    ticks = stored(watermarked_ticks(spark, data_dir), "watermarked_ticks")
+    live = stored(rollup_expanded(live_partials(ticks)), "live_bars")
+    full = multi_width_bars(ticks, LIVE_WIDTHS, arrival_tick_order(ticks))
+    corrections = stored(bar_corrections(live, full), "bar_corrections")
+    store_path = f"{run_dir(spark, 'corrected_bars')}/bars"
+    upsert_bars(store_layout(live), store_path)
+    upsert_bars(store_layout(corrections), store_path)
+    return corrections
+
+
+def bar_corrections(live: DataFrame, full: DataFrame) -> DataFrame:
+    """Rows of ``full`` that ``live`` lacks or has with fewer trades."""
+    key = ["symbol", "interval", "open_time"]
+    joined = full.join(live.select(*key, F.col("trade_count").alias("__live")), key, "left")
+    missing = F.col("trade_count") - F.coalesce("__live", F.lit(0))
+    return joined.where(F.col("__live").isNull() | (missing > 0)).select(
+        *full.columns, F.when(F.col("__live").isNull(), "insert").otherwise("update").alias("action"), missing.alias("late_ticks"))
+
+
+def store_layout(bars: DataFrame) -> DataFrame:
+    """Computed bars with the column names of the bar store."""
+    return bars.select("symbol", "interval", "open_time", F.col("open").alias("open_price"), F.col("high").alias("high_price"),
+                       F.col("low").alias("low_price"), F.col("close").alias("close_price"), "volume", "vwap", "trade_count")
+
+
 def replay_into_store(spark: SparkSession, data_dir: str, store_path: str) -> None:
     """Backfill: upsert the replayed 1m/5m/1h bars into the bar table at ``store_path``."""
-    from tickforge.sinks.bar_store import upsert_bars
-    bars = replay_bars_from_messages(spark, data_dir)
-    upsert_bars(bars.select("symbol", "interval", "open_time", F.col("open").alias("open_price"),
-                            F.col("high").alias("high_price"), F.col("low").alias("low_price"),
-                            F.col("close").alias("close_price"), "volume", "vwap", "trade_count"),
-                store_path)
+    upsert_bars(store_layout(replay_bars_from_messages(spark, data_dir)), store_path)
