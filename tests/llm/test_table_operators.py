@@ -81,14 +81,14 @@ def test_best_matches_equal_all_products(spark):
 def test_blocks_reach_aliases_and_allows_go_first(spark):
     pages = [
         (1, "https://a.bad.net/x", None), (2, "http://www.one.org/p/1", '<link rel="canonical" href="https://a.bad.net/x">'),
-        (3, "https://one.org/p/1/?utm=1#top", ""), (4, "https://two.org/", "<meta http-equiv='refresh' content='0; url=https://good.example.net/en/5'>"),
+        (3, "https://www.one.org/p/1?utm=1#top", ""), (4, "https://two.org/", "<meta http-equiv='refresh' content='0; url=https://good.example.net/en/5'>"),
         (5, "https://good.example.net/en/5", '<link href="https://a.bad.net/y" rel=canonical>'), (6, "https://a.bad.net/y", ""),
         (7, None, None), (8, "no url", ""), (9, "HTTPS://X.Example.COM/de/?q", ""), (9, "HTTPS://X.Example.COM/de/?q", ""), (10, "http://net", "")]
     rules = spark.createDataFrame(RULES, "rule string, decision string")
     table = spark.createDataFrame([(*p, "x") for p in pages], "page_id long, url string, html string, rule string")
     rows = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in filter_pages(table, rules).collect()}
     assert rows == {
-        1: ("a.bad.net", "/x", "net/", "block"), 2: ("www.one.org", "/p/1", None, "block"), 3: ("one.org", "/p/1/", None, "block"),
+        1: ("a.bad.net", "/x", "net/", "block"), 2: ("www.one.org", "/p/1", None, "block"), 3: ("www.one.org", "/p/1", None, "block"),
         4: ("two.org", "/", None, "allow"), 5: ("good.example.net", "/en/5", "example.net/en/", "allow"),
         6: ("a.bad.net", "/y", "net/", "block"), 7: ("", "", None, "allow"), 8: ("", "", None, "allow"),
         9: ("x.example.com", "/de/", "example.com/de/", "block"), 10: ("net", "", None, "allow")}
@@ -99,11 +99,13 @@ def test_blocks_reach_the_declared_pages_alone(spark):
     canonical = '<link rel="canonical" href="{}">'.format
     pages = [
         ("https://shop.org/item?id=1", canonical("https://bad.net/a"), "block"), ("https://shop.org/item?id=2", None, "allow"),
-        ("http://www.shop.org/item/?utm_source=x&id=1#top", None, "block"), ("https://shop.org/item", None, "allow"),
+        ("http://shop.org/item?utm_source=x&id=1#top", None, "block"), ("https://www.shop.org/item?id=1", None, "allow"),
+        ("https://shop.org/item/?id=1", None, "allow"), ("https://www.org/p", canonical("https://bad.net/d"), "block"),
+        ("https://m.org/p", None, "allow"), ("https://one.org/a/b/", None, "allow"), ("https://shop.org/item", None, "allow"),
         ("https://one.org/a/b.html", canonical("//bad.net/q"), "block"), ("https://one.org/a/c.html", canonical("page2.html"), "block"),
         ("https://one.org/a/page2.html", canonical("https://bad.net/b"), "block"), ("https://one.org/e/f/g", canonical("../../a/./page2.html?gclid=1"), "block"),
         ("https://two.org", canonical("list?a=1&amp;b=2"), "block"), ("https://two.org/list?a=1&b=2", canonical("https://bad.net/c"), "block"),
-        ("https://two.org/x", canonical("http://www.one.org/a/page2/"), "block"), ("https://two.org/y", canonical("mailto:a"), "allow")]
+        ("https://two.org/x", canonical("http://one.org/a/page2.html#x"), "block"), ("https://two.org/y", canonical("mailto:a"), "allow")]
     rules = spark.createDataFrame([("bad.net/", "block")], "rule string, decision string")
     table = spark.createDataFrame([(i, url, html) for i, (url, html, _) in enumerate(pages)], "page_id long, url string, html string")
     assert {pages[r.page_id][0]: r.verdict for r in filter_pages(table, rules).collect()} == {url: verdict for url, _, verdict in pages}

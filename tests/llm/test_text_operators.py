@@ -40,7 +40,7 @@ def test_held_out_texts_get_their_language(spark):
     samples = language_samples(table(spark, [text(x, 60) for x in langs], langs))
     assert sorted(samples) == ["aa", "bb", "cc"]
     texts = [text(x, rng.choice([8, 50, 3000])) for x in langs]
-    found = with_languages(table(spark, texts + [None, "", "12 !"]), samples).orderBy("doc.doc_id").collect()
+    found = with_languages(table(spark, texts + [None, "", "12 ! ½²①"]), samples).orderBy("doc.doc_id").collect()
     assert sum(r.lang_pred == x for r, x in zip(found, langs)) >= 88
     assert [(r.lang_pred, r.score, r.accepted) for r in found[90:]] == [("und", 0.0, False)] * 3
     assert [r.lang_pred for r in with_languages(table(spark, ["abc"]), {}).collect()] == ["und"]
@@ -62,6 +62,7 @@ def test_certain_formats_equal_plain_patterns():
     for _ in range(5000):
         text = "".join(rng.choices("a1234567890@..+-  ()%é\n4", k=rng.randint(0, 60)))
         assert certain_spans(text) == plain_spans(text)
+    assert certain_spans("0" * 5000 + "1.1.1.1") == [(0, 1, 5007)]
 
 
 def test_look_alikes_are_found_too(spark):

@@ -9,7 +9,6 @@ When the second is almost as small, the choice is rejected.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -26,7 +25,6 @@ BLOCK_BYTES = 8192
 LEVEL = 5
 MIN_MARGIN = 0.002
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def language_samples(labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> dict[str, bytes]:
@@ -69,7 +67,7 @@ def with_languages(docs: DataFrame, samples: dict[str, bytes], min_margin: float
                 level=LEVEL, dict_data=content, write_content_size=False, write_dict_id=False))
 
         def judge(text: str | None) -> tuple[str, float, bool]:
-            if not text or not compressors or not _LETTER.search(text):
+            if not text or not compressors or not any(map(str.isalpha, text)):
                 return UNKNOWN, 0.0, False
             sizes = _sizes(text, compressors)
             best, second = sorted([*sizes, 2 * max(sizes)])[:2]

@@ -71,7 +71,8 @@ def certain_spans(text: str) -> list[tuple[int, int, int]]:
         else:
             free = max(free, at.end())
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in match[0].split(".")):
+        parts = [part.lstrip("0") for part in match[0].split(".")]
+        if all(len(part) < 4 and int(part or 0) <= 255 for part in parts):
             spans.append((match.start(), 1, match.end()))
     for match in _CARD.finditer(text):
         digits = _digits(match[0])

@@ -39,13 +39,12 @@ def url_path(url: Column) -> Column:
 
 
 def plain_url(url: Column) -> Column:
-    """The form to which the usual redirects lead: https, no www. or m., no tracking, fragment, suffix or end slash.
+    """The same page by https, without tracking parameters and fragment.
 
-    All other parameters stay, as they may choose the page.
+    Host, path and all other parameters stay, as they may choose the page.
     """
-    host = F.regexp_replace(url_host(url), r"^(www|m)\.", "")
     query = F.array_join(F.filter(F.split(F.regexp_extract(url, _QUERY, 1), "&"), lambda part: (part != "") & ~part.rlike(_TRACKING)), "&")
-    return F.concat(F.lit("https://"), host, F.regexp_replace(url_path(url), r"(/|/index)?(\.html?)?/?$", ""),
+    return F.concat(F.lit("https://"), url_host(url), url_path(url),
                     F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))
 
 
