@@ -24,3 +24,9 @@ def age_text(event_ms: Column, as_of_ms: int | Column) -> Column:
     return (F.when(seconds < 60, F.concat(seconds.cast("string"), F.lit("s ago")))
             .when(minutes < 60, F.concat(minutes.cast("string"), F.lit("m ago")))
             .otherwise(F.concat(hhmm_utc(event_ms), F.lit(" (U)"))))
+
+
+def zone_time_text(time: Column, zone: str) -> Column:
+    """'dd/MM/yyyy, HH:mm:ss (Local)' in ``zone``, or with '(UTC)' when that is the zone."""
+    return F.concat(F.date_format(F.from_utc_timestamp(time, zone), "dd/MM/yyyy, HH:mm:ss"),
+                    F.lit(" (UTC)" if zone == "UTC" else " (Local)"))
