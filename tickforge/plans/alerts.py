@@ -91,6 +91,11 @@ def alert_json() -> Column:
         ("amount", json_decimal(F.col("amount"))))
 
 
+def alert_envelope() -> Column:
+    """Push envelope of an alert (alert columns in scope)."""
+    return json_object(("type", F.lit('"alert"')), ("symbol", json_string(F.col("symbol"))), ("data", alert_json()))
+
+
 def publish_alert_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored alert as a JSON message for the 'alerts' topic (no key)."""
     alerts = read_table(spark, data_dir, "alert_history")
@@ -106,6 +111,4 @@ def live_alert_messages(alerts: DataFrame, symbols: DataFrame) -> DataFrame:
     """Push envelopes of the latest of ``alerts`` for each pushed symbol."""
     pushed = symbols.filter(F.col("push_enabled")).select("symbol").distinct()
     latest = top_n_per_key(alerts.join(pushed, "symbol", "left_semi"), ["symbol"], [F.col("timestamp").desc(), F.col("alert_id").desc()], 1)
-    message = json_object(("type", F.lit('"alert"')), ("symbol", json_string(F.col("symbol"))),
-                          ("data", alert_json()))
-    return latest.select("symbol", "alert_id", message.alias("message"))
+    return latest.select("symbol", "alert_id", alert_envelope().alias("message"))

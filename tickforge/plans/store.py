@@ -207,6 +207,12 @@ def publish_kline_json(spark: SparkSession, data_dir: str) -> DataFrame:
                       bar_json(interval_ms_col()).alias("value"))
 
 
+def bar_envelope() -> Column:
+    """Push envelope of a bar (store columns in scope)."""
+    return json_object(("type", F.lit('"kline"')), ("symbol", json_string(F.col("symbol"))),
+                       ("interval", json_string(F.col("interval"))), ("data", bar_json(interval_ms_col())))
+
+
 def live_bar_messages(bars: DataFrame, symbols: DataFrame, as_of_ms: int | Column) -> DataFrame:
     """Push envelopes of the latest closed, unexpired bar per pushed symbol and interval."""
     as_of = as_of_ms if isinstance(as_of_ms, Column) else F.lit(as_of_ms)
@@ -217,9 +223,7 @@ def live_bar_messages(bars: DataFrame, symbols: DataFrame, as_of_ms: int | Colum
               .filter(F.col("interval").isin(*LIVE_INTERVALS) & (end <= as_of)))
     latest = top_n_per_key(closed, ["symbol", "interval"], [F.col("open_time").desc()], 1)
     live = latest.filter(as_of < F.unix_millis("open_time") + length + F.lit(60_000))
-    message = json_object(("type", F.lit('"kline"')), ("symbol", json_string(F.col("symbol"))),
-                          ("interval", json_string(F.col("interval"))), ("data", bar_json(length)))
-    return live.select("symbol", "interval", "open_time", message.alias("message"))
+    return live.select("symbol", "interval", "open_time", bar_envelope().alias("message"))
 
 
 def push_messages(spark: SparkSession, data_dir: str, as_of_ms: int = 1_794_441_570_000) -> DataFrame:
