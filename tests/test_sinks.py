@@ -64,6 +64,20 @@ def test_tick_archive_write_reads_back_the_dedup_ticks(spark, sf001):
     assert back.columns == ARCHIVE_COLUMNS + ["event_date"]
 
 
+def test_archive_files_are_sorted_and_do_not_overlap(spark, sf001, tmp_path):
+    path = str(tmp_path / "ticks")
+    history.tick_archive_write(spark, sf001, path)
+    rows = spark.read.parquet(path).select(
+        F.col("event_date").alias("day"), F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("at"),
+        F.col("symbol").alias("symbol"), F.col("timestamp").alias("time")).collect()
+    files = {}
+    for row in sorted(rows, key=lambda row: (row["day"], row["file"], row["at"])):
+        files.setdefault((row["day"], row["file"]), []).append((row["symbol"].encode(), row["time"]))
+    assert all(keys == sorted(keys) for keys in files.values())
+    ranges = sorted((day, keys[0], keys[-1]) for (day, _), keys in files.items())
+    assert all(one[0] != two[0] or one[2] <= two[1] for one, two in zip(ranges, ranges[1:]))
+
+
 def test_tick_archive_written_twice_holds_each_tick_once(spark, sf001, tmp_path):
     path = str(tmp_path / "archive")
     first = history.tick_archive_write(spark, sf001, path).count()

@@ -259,6 +259,46 @@ def test_csv_files_to_report_text(spark, tmp_path):
     assert text == "BTC/USDT\tTotal Volume: 5.50, VWAP: 64178.3909\n"
 
 
+def test_csv_lines_are_numbered_across_splits(spark, tmp_path):
+    from tickforge.sources.csv_lines import csv_lines_from_files
+    # Made-up lines of very different lengths, some blank, with and without carriage returns.
+    texts = {name: [f"{i},{'x' * (i * 37 % 400)}" + "\r" * (i % 2) if i % 7 else "" for i in range(count)]
+             for name, count in (("long.csv", 3000), ("short.csv", 1))}
+    for name, lines in texts.items():
+        (tmp_path / name).write_bytes("".join(line + "\n" for line in lines).encode())
+    setting = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "20000")
+    try:
+        rows = csv_lines_from_files(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set(setting, usual)
+    found = {(row.file_name.rsplit("/", 1)[1], row.line_no): row.line for row in rows}
+    assert found == {(name, i + 1): line for name, lines in texts.items() for i, line in enumerate(lines)}
+    assert len(rows) == len({row.line_id for row in rows}) == 3001
+
+
+def test_alert_history_gets_each_alert_of_the_archive_once(spark, sf001, tmp_path):
+    path = str(tmp_path / "history")
+    alerts.backfill_alert_history(spark, sf001, path)
+    first = spark.read.parquet(path).collect()
+    assert len({row.alert_id for row in first}) == len(first) == alerts.archive_alert_backfill(spark, sf001).count()
+    # A history that lacks some of them, as after a stopped run.
+    partial = str(tmp_path / "partial")
+    spark.read.parquet(path).where("pmod(hash(alert_id), 3) > 0").write.parquet(partial)
+    for _ in range(2):
+        alerts.backfill_alert_history(spark, sf001, partial)
+        assert sorted(map(tuple, spark.read.parquet(partial).collect()), key=str) == sorted(map(tuple, first), key=str)
+
+
+def test_alert_times_in_a_chosen_zone(spark, sf001):
+    from datetime import datetime
+    from zoneinfo import ZoneInfo
+    zone = ZoneInfo("Asia/Kolkata")
+    rows = [r for r in alerts.alert_feed(spark, sf001, "", zone="Asia/Kolkata", as_of_ms=AS_OF + 86_400_000).collect()]
+    assert rows and all(r.age_text == datetime.fromtimestamp(r.timestamp / 1000, zone).strftime("%H:%M (L)") for r in rows)
+
+
 def test_widen_keeps_values_beyond_declared_precision(spark, sf001):
     from tickforge.functions.decimals import widen
     store_rows = read_table(spark, sf001, "kline_store").filter(F.col("volume") > 10**10)

@@ -13,10 +13,10 @@ from tickforge.schemas import ALERT_COLUMNS
 RATE = "decimal(38,8)"
 
 
-def alert_id(*parts: Column) -> Column:
+def alert_id(*parts: Column | str) -> Column:
     """Deterministic UUID-shaped id from the alert's identifying fields, so a
     re-run or restart over the same input yields the same ids."""
-    h = F.sha2(F.concat_ws("\u001f", *[p.cast("string") for p in parts]), 256)
+    h = F.sha2(F.concat_ws("\u001f", *[(F.col(p) if isinstance(p, str) else p).cast("string") for p in parts]), 256)
     return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
 

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tickforge.functions.display import age_text, amount_text
 from tickforge.functions.epoch import floor_ms
 from tickforge.functions.jsontext import json_decimal, json_integer, json_object, json_string
-from tickforge.operators.alerts import flash_crashes, large_orders, trade_alerts
+from tickforge.operators.alerts import alert_id, flash_crashes, large_orders, trade_alerts
 from tickforge.operators.dedup import first_per_key
 from tickforge.operators.latest import top_n_per_key
 from tickforge.plans.archive import LARGE_ORDER_THRESHOLD, archive_ticks
 from tickforge.plans.ticks import dedup_ticks
+from tickforge.schemas import ALERT_COLUMNS, ALERTS
+from tickforge.sinks.versions import read_committed
 from tickforge.sources.tables import read_table
 
 ALERT_TYPES = ("LARGE_ORDER", "FLASH_CRASH", "VWAP_BULLISH")
@@ -43,9 +45,22 @@ def archive_alert_backfill(spark: SparkSession, data_dir: str,
                          ["price", "quantity", "amount"])
 
 
+def backfill_alert_history(spark: SparkSession, data_dir: str, history_path: str) -> None:
+    """Adds the alerts of the tick archive that the alert history at ``history_path`` lacks.
+
+    Ids follow from the trade, as in the live job, so neither its alerts nor those
+    of an earlier or stopped run are added again.
+    """
+    ids = F.when(F.col("alert_type") == "LARGE_ORDER", alert_id("alert_type", "symbol", "trade_id")).otherwise(
+        alert_id("alert_type", "symbol", "trade_id", "timestamp"))
+    found = archive_alert_backfill(spark, data_dir).withColumn("alert_id", ids).select(*ALERT_COLUMNS)
+    known = read_committed(spark, history_path, ALERTS).select("alert_id")
+    found.join(known, "alert_id", "left_anti").select(*ALERT_COLUMNS).write.mode("append").parquet(history_path)
+
+
 def alert_feed(spark: SparkSession, data_dir: str, alert_type: str = "LARGE_ORDER",
-               as_of_ms: int = 1_794_441_600_000, limit: int = 100) -> DataFrame:
-    """Newest stored alerts of one type (all types for ''), with display text."""
+               as_of_ms: int = 1_794_441_600_000, limit: int = 100, zone: str = "UTC") -> DataFrame:
+    """Newest stored alerts of one type (all types for ''), with display text; times of day are those of ``zone``."""
     alerts = read_table(spark, data_dir, "alert_history")
     if alert_type:
         alerts = alerts.filter(F.col("alert_type") == alert_type)
@@ -55,7 +70,7 @@ def alert_feed(spark: SparkSession, data_dir: str, alert_type: str = "LARGE_ORDE
     return ranked.select(F.col("rank").cast("int").alias("rank"), "alert_id", "alert_type", "symbol",
                          "timestamp", "severity", "amount",
                          amount_text(F.col("amount")).alias("amount_text"),
-                         age_text(F.col("timestamp"), as_of_ms).alias("age_text"))
+                         age_text(F.col("timestamp"), as_of_ms, zone).alias("age_text"))
 
 
 def latest_alerts(alerts: DataFrame) -> DataFrame:

@@ -41,8 +41,9 @@ def write_archive(rows: DataFrame, path: str, dead_letter_path: str | None = Non
     good, dead = split_writable(rows)
     # Range partitioning on (date, symbol, time) splits a busy day or symbol
     # over many tasks while each file still covers a narrow, sorted key range.
+    # The sort begins with the date, or the writer would sort by date once more and lose the rest.
     (good.repartitionByRange("event_date", "symbol", "timestamp")
-     .sortWithinPartitions("symbol", "timestamp")
+     .sortWithinPartitions("event_date", "symbol", "timestamp")
      .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path))
     if dead_letter_path:
         (dead.write.mode(mode).option("partitionOverwriteMode", "dynamic")

@@ -6,7 +6,7 @@ be skipped individually instead of failing a whole file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickforge.functions.text import strip_control
@@ -38,16 +38,21 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
                     "price", "volume"))
 
 
-def csv_lines_from_files(spark, path: str) -> DataFrame:
+def csv_lines_from_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw CSV tick files as (line_id, file_name, line_no, line) rows.
 
-    Each file is read whole (tick files are small, up to about 2000 lines) so
-    line numbers are exact; lines keep everything but the line feed, so a
-    carriage return of a CRLF file stays for the parser to trim.
+    Spark reads large files in splits.  Lines are numbered within their split, and
+    the line counts of the splits before it are added, so no file is one row or
+    one task.  Lines keep everything but the line feed: a carriage return of a
+    CRLF file stays for the parser to trim.
     """
-    files = spark.read.text(path, wholetext=True).withColumn("file_name", F.input_file_name())
-    body = F.regexp_replace(F.col("value"), "\\n\\z", "")
-    lines = files.select("file_name", F.posexplode(F.split(body, "\\n", -1)).alias("pos", "line"))
-    return lines.select(
-        F.xxhash64("file_name", "pos").alias("line_id"), "file_name",
-        (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    place = [F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("start")]
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        *place, F.col("value").alias("line"), F.monotonically_increasing_id().alias("order"))
+    splits = spark.read.option("lineSep", "\n").text(path).select(*place).groupBy("file_name", "start").count()
+    before = Window.partitionBy("file_name").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("file_name", "start", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
+    in_split = F.row_number().over(Window.partitionBy("file_name", "start").orderBy("order"))
+    return lines.withColumn("in_split", in_split).join(splits, ["file_name", "start"]).select(
+        "file_name", (F.col("before") + F.col("in_split")).alias("line_no"), "line").select(
+        F.xxhash64("file_name", "line_no").alias("line_id"), "file_name", F.col("line_no").cast("int").alias("line_no"), "line")
