@@ -29,6 +29,27 @@ def test_lines_in_three_documents_stay_in_the_last(spark):
     assert mark_repeated_lines(table(spark, [])).count() == 0
 
 
+def test_repeated_lines_equal_a_plain_count(spark):
+    rng = random.Random(6)
+    # Made-up lines, drawn so that some are in most documents and many in one to four; ids repeat, and one is missing.
+    pool = [f"line number {i} of the pool, long enough" for i in range(120)] + ["short", ""]
+    docs = [(rng.choice([None, *range(40), 2**62]) if i % 9 == 0 else i * 7, "\n".join(
+        rng.choice(pool[:3] if rng.random() < 0.2 else pool) for _ in range(rng.randint(1, 8)))) for i in range(150)]
+    docs += docs[:5]
+    holders = {}
+    for doc_id, text in docs:
+        for line in text.split("\n"):
+            holders.setdefault(line, set()).add(-1 if doc_id is None else doc_id)
+
+    def left(doc_id, text):
+        doc_id = -1 if doc_id is None else doc_id
+        return "\n".join(x for x in text.split("\n") if len(x) < 20 or len(holders[x]) < 3 or max(holders[x]) == doc_id)
+
+    rows = mark_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).select("doc.*", "kept").collect()
+    key = lambda row: (row[0] is None, row[0] or 0, row[1], row[2])
+    assert sorted(map(tuple, rows), key=key) == sorted(((*doc, left(*doc)) for doc in docs), key=key)
+
+
 def test_held_out_texts_get_their_language(spark):
     rng = random.Random(2)
     syllables = {"aa": ["th", "ing", "er", "on", "ly"], "bb": ["eau", "que", "ch", "oi", "ré"], "cc": ["sch", "ung", "ver", "ß", "zu"]}

@@ -1,16 +1,18 @@
 """Removes lines that many documents repeat, with levelled sorted runs of line hashes.
 
-Each batch of documents adds one run: its line hashes in order, each with the
-number of documents that hold the line and the largest of their ids.  When a
-level has ``FANOUT`` runs, they are merged into one run of the next level, so a
-line is rewritten only a few times however many batches come.  The lines of a
-batch are then merge-joined with the runs: a line that enough documents hold
-stays in one of them only.
+Documents come in batches of descending ids.  The lines of a batch are
+merge-anti-joined with the runs: those that no earlier batch has form the next
+run, each with the number of documents that hold it and the largest of their ids,
+which is the largest of all.  When a level has ``FANOUT`` runs, they are merged
+into one run of the next level, so a line is rewritten only a few times however
+many batches come.  Lines that came before are counted; at the end a line that
+enough documents hold stays in the one that its run names.
 """
 
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,36 +35,51 @@ def line_hashes(text: Column, min_chars: int = MIN_CHARS) -> Column:
 
 
 class LineRuns:
-    """Runs of (line, docs, keeper) by level; a document may be in one batch only."""
+    """Runs of (line, docs, keeper) by level; no line is in two runs.  Batches come in descending doc_id."""
 
     def __init__(self, fanout: int = FANOUT):
         self.fanout = fanout
         self.levels: list[list[DataFrame]] = []
+        self.again: list[DataFrame] = []
 
     def add(self, lines: DataFrame) -> None:
-        """Adds a batch of distinct (doc_id, line) rows as a run."""
-        run = lines.groupBy("line").agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper"))
-        self._put(run, 0)
+        """Adds a batch of distinct (doc_id, line) rows; all rows of a document are in one batch."""
+        found = stored(lines.groupBy("line").agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper")), "line_counts")
+        known = self.runs()
+        if known is not None:
+            self.again.append(found.join(known, "line", "left_semi").select("line", "docs"))
+            found = found.join(known, "line", "left_anti")
+        self._put(found, 0)
+
+    def runs(self) -> DataFrame | None:
+        """All lines so far."""
+        runs = [run for level in self.levels for run in level]
+        return reduce(DataFrame.union, runs) if runs else None
 
     def _put(self, run: DataFrame, level: int) -> None:
         if level == len(self.levels):
             self.levels.append([])
-        self.levels[level].append(stored(run.sortWithinPartitions("line"), "line_runs"))
+        self.levels[level].append(stored(run.repartition("line").sortWithinPartitions("line"), "line_runs"))
         if len(self.levels[level]) == self.fanout:
             full, self.levels[level] = self.levels[level], []
-            self._put(self._merged(full), level + 1)
-
-    @staticmethod
-    def _merged(runs: list[DataFrame]) -> DataFrame:
-        rows = runs[0]
-        for run in runs[1:]:
-            rows = rows.union(run)
-        return rows.groupBy("line").agg(F.sum("docs").alias("docs"), F.max("keeper").alias("keeper"))
+            self._put(reduce(DataFrame.union, full), level + 1)
 
     def held_by(self, min_docs: int) -> DataFrame:
         """(line, keeper) of the lines that at least ``min_docs`` documents hold."""
-        runs = [run for level in self.levels for run in level]
-        return self._merged(runs).where(F.col("docs") >= min_docs).select("line", "keeper")
+        docs, runs = F.col("docs"), self.runs()
+        if self.again:
+            later = reduce(DataFrame.union, self.again).groupBy("line").agg(F.sum("docs").alias("later"))
+            runs, docs = runs.join(later, "line", "left"), docs + F.coalesce("later", F.lit(0))
+        return runs.where(docs >= min_docs).select("line", "keeper")
+
+
+def descending_batches(rows: DataFrame, batches: int = BATCHES) -> list[Column]:
+    """Conditions that deal ``rows`` by doc_id into about equal batches, the largest ids first."""
+    shares = [number / batches for number in range(1, batches)]
+    cuts = sorted(set(rows.agg(F.percentile_approx("doc_id", shares)).first()[0] or []), reverse=True)
+    above = [F.col("doc_id") > cut for cut in cuts] + [F.lit(True)]
+    below = [F.lit(True)] + [F.col("doc_id") <= cut for cut in cuts]
+    return [low & high for low, high in zip(above, below)]
 
 
 def mark_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
@@ -71,8 +88,7 @@ def mark_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: i
     Lines are the parts of a whole text between newlines; a null or empty text
     is one empty line.  A line of ``min_chars`` or more found in ``min_docs``
     or more documents goes from all but the largest doc_id that holds it.  Rows
-    that share a doc_id, or have none, count as one document when it is decided
-    which one keeps a line.
+    that share a doc_id, or have none, count as one document.
     """
     return _marked(docs, min_chars, min_docs).select("doc", "kept", "n_lines", "n_dropped")
 
@@ -84,9 +100,8 @@ def _marked(docs: DataFrame, min_chars: int, min_docs: int, find_copies: bool =
     lines = stored(rows.select("doc_id", "version", F.explode(F.array_distinct(F.array_compact(
         line_hashes(F.col("text"), min_chars)))).alias("line")), "line_dedup")
     runs = LineRuns()
-    batch = F.pmod(F.xxhash64("doc_id"), F.lit(BATCHES))
-    for number in range(BATCHES):
-        runs.add(lines.where(batch == number))
+    for batch in descending_batches(rows):
+        runs.add(lines.where(batch).select("doc_id", "line").distinct())
     dropped = lines.join(runs.held_by(min_docs), "line").where("doc_id != keeper").groupBy(
         "doc_id", "version").agg(F.collect_set("line").alias("dropped"))
     copied = F.lit(False)
