@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from tickforge.plans import alerts, archive, history, live, store, ticks
+from tickforge.operators import arrival_state
+from tickforge.plans import alerts, archive, history, live, push_replay, store, ticks
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +55,13 @@ def test_flash_windows_share_one_exchange_and_one_scan(static_spark, sf001):
 def test_watermark_joins_chunk_maxima_without_broadcasting_them(static_spark, sf001):
     text = plan(live.late_tick_log(static_spark, sf001))
     assert "SortMergeJoin [__fine" in text
+
+
+def test_running_values_take_each_row_once(static_spark):
+    # A frame that reaches to the end of its partition is summed up anew for every row.
+    rows = static_spark.range(3).selectExpr(
+        "'A' as symbol", "id as part", "id as msg_id", "id as ts_ms", "id as max_before", "id as minute",
+        "cast(1 as decimal(18,8)) as price", "timestamp_millis(id) as received_at")
+    for found in (arrival_state.outlasting(rows, 10_000), push_replay.closing_times(rows, rows)):
+        text = plan(found).lower()
+        assert "windowspecdefinition" in text and "unboundedfollowing" not in text

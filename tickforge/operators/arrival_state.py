@@ -116,6 +116,19 @@ def _with_parts(ticks: DataFrame, rows_per_part: int) -> DataFrame:
     return ticks.join(spans, "symbol").withColumn("part", F.floor(place).cast("long")).drop("__from", "__span", "__parts")
 
 
+def outlasting(parts: DataFrame, window_ms: int) -> DataFrame:
+    """The entries of each part that none of its own later ticks ends.
+
+    The greatest trade time of a part, ``latest``, always belongs to one of them.
+    """
+    # From the last tick back, so that the running maximum takes each one once.
+    later = Window.partitionBy("symbol", "part").orderBy(F.desc("received_at"), F.desc("msg_id")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    marked = parts.select("symbol", "part", "msg_id", "ts_ms", "price", F.max("ts_ms").over(later).alias("after"))
+    return marked.where(F.coalesce(F.col("ts_ms") >= F.col("after") - window_ms, F.lit(True))).select(
+        "symbol", "part", "msg_id", "ts_ms", "price", F.col("ts_ms").alias("latest"))
+
+
 def arrival_flash_crash(ticks: DataFrame, state: DataFrame | None, window_ms: int = 10_000,
                         threshold: str = "0.02", rows_per_part: int = 200_000) -> DataFrame:
     """Walks ``ticks`` (deduplicated, with received_at and msg_id) in arrival order after
@@ -126,12 +139,7 @@ def arrival_flash_crash(ticks: DataFrame, state: DataFrame | None, window_ms: in
     cols = ["symbol", "part", "ts_ms", "price", "received_at", "msg_id", "trade_id", "quantity", "amount"]
     parts = _with_parts(ticks, rows_per_part).select(*cols)
 
-    in_part = Window.partitionBy("symbol", "part")
-    later = in_part.orderBy("received_at", "msg_id").rowsBetween(1, Window.unboundedFollowing)
-    marked = parts.select("symbol", "part", "msg_id", "ts_ms", "price", F.max("ts_ms").over(later).alias("after"))
-    outlasts = F.coalesce(F.col("ts_ms") >= F.col("after") - window_ms, F.lit(True))
-    # The greatest trade time of a part always belongs to one of its rows that outlast it.
-    few = marked.where(outlasts).select("symbol", "part", "msg_id", "ts_ms", "price", F.col("ts_ms").alias("latest"))
+    few = outlasting(parts, window_ms)
     if state is not None:
         few = few.unionByName(state.select(
             "symbol", F.lit(-1).cast("long").alias("part"), F.col("seq").alias("msg_id"), "ts_ms", "price",

@@ -34,7 +34,8 @@ def closing_times(ticks: DataFrame, ends: DataFrame, delay_ms: int = WATERMARK_D
     steps = ticks.where(F.col("max_before").isNull() | (reached > before)).groupBy(reached.alias("minute")).agg(
         F.min(F.unix_millis("received_at")).alias("arrival_ms"))
     wanted = ends.select("minute").distinct().withColumn("wanted", F.lit(True))
-    from_here = Window.orderBy("minute").rowsBetween(0, Window.unboundedFollowing)
+    # From the last minute back, so that the running minimum takes each row once.
+    from_here = Window.orderBy(F.desc("minute")).rowsBetween(Window.unboundedPreceding, 0)
     return steps.join(wanted, "minute", "full").select(
         "minute", "wanted", F.min("arrival_ms").over(from_here).alias("stored_ms")).where("wanted and stored_ms is not null").drop("wanted")
 

@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickforge.functions.epoch import INTERVAL_MS, utc_date
+from tickforge.functions.epoch import INTERVAL_MS, MINUTE_MS, floor_ms, utc_date
 from tickforge.operators.bars import merge_expanded, rollup_expanded
 from tickforge.operators.latest import top_n_per_key
 from tickforge.operators.watermark import with_arrival_watermark
@@ -114,11 +114,13 @@ class LiveJob(TickJob):
         closed = (read_committed(spark, self.path("bars"), f"{BARS}, open_date date")
                   .where(F.col("open_date").between(utc_date(F.lit(max(0, since - longest))), utc_date(F.lit(latest_ms))))
                   .withColumn("due", due).where((F.col("due") > since) & (F.col("due") <= latest_ms)))
-        # One row per minute and per step of the clock in this batch: few enough for one task.
-        order = Window.orderBy("due", "step").rowsBetween(0, Window.unboundedFollowing)
-        times = closed.select("due").distinct().select("due", F.lit(None).cast("timestamp").alias("received_at"), F.lit(0).alias("step"))
-        times = times.unionByName(clock.select(F.col("ts_ms").alias("due"), "received_at", F.lit(1).alias("step")))
-        times = times.withColumn("published_at", F.first("received_at", ignorenulls=True).over(order)).where("step = 0")
+        # Windows are due at whole minutes and the delay, so the clock needs one row per minute: few enough for one task.
+        # They are taken from the last back, so that the running minimum takes each row once.
+        reached = floor_ms(F.col("ts_ms") - F.lit(self.delay_ms), MINUTE_MS) + F.lit(self.delay_ms)
+        steps = clock.groupBy(reached.alias("due")).agg(F.min("received_at").alias("received_at"))
+        order = Window.orderBy(F.desc("due")).rowsBetween(Window.unboundedPreceding, 0)
+        times = steps.join(closed.select("due").distinct().withColumn("wanted", F.lit(True)), "due", "full").withColumn(
+            "published_at", F.min("received_at").over(order)).where("wanted")
         bars = closed.join(times.select("due", "published_at"), "due").select(
             "symbol", "interval", "open_time", "published_at", F.col("open").alias("open_price"),
             F.col("high").alias("high_price"), F.col("low").alias("low_price"),
