@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tickforge.operators import arrival_state
-from tickforge.plans import alerts, archive, history, live, push_replay, store, ticks
+from tickforge.plans import alert_review, alerts, archive, history, live, push_replay, store, ticks
 
 
 @pytest.fixture(scope="module")
@@ -65,3 +67,8 @@ def test_running_values_take_each_row_once(static_spark):
     for found in (arrival_state.outlasting(rows, 10_000), push_replay.closing_times(rows, rows)):
         text = plan(found).lower()
         assert "windowspecdefinition" in text and "unboundedfollowing" not in text
+
+
+def test_backtest_slides_over_minutes_not_ticks(static_spark, sf001):
+    frames = re.findall(r"rangeframe, (-?\d+), (-?\d+)", plan(alert_review.alert_backtest(static_spark, sf001)).lower())
+    assert frames and all(int(last) - int(first) < 15 for first, last in frames)

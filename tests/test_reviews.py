@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import bisect
+import random
 from collections import defaultdict
 from datetime import UTC
 from decimal import ROUND_HALF_UP, Decimal
@@ -10,7 +11,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from tickforge.plans import live
-from tickforge.plans.alert_review import alert_backtest, alert_incidents
+from tickforge.plans.alert_review import alert_backtest, alert_incidents, price_after
 from tickforge.plans.monitoring import missing_trade_ranges, number_gaps
 from tickforge.plans.ticks import dedup_ticks
 from tickforge.sources.tables import read_table
@@ -75,6 +76,26 @@ def test_backtest(spark, odd_dir, history):
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+def test_horizons_end_within_minutes(spark):
+    # Made-up trades and alerts, many of them at or next to the edges of minutes.
+    rng = random.Random(5)
+    near = [minute * 60_000 + rng.choice([-1, 0, 1, rng.randrange(60_000)]) for minute in rng.choices(range(100, 125), k=300)]
+    ticks = [(at, Decimal(rng.randrange(1, 99)), f"{i:03}") for i, at in enumerate(near[:200])]
+    ticks.sort(key=lambda tick: (tick[0], tick[2]))
+    expected = set()
+    for at in near[200:]:
+        before = [price for ts, price, _ in ticks if ts <= at]
+        for minutes in (1, 2, 15):
+            after = [price for ts, price, _ in ticks if at < ts <= at + minutes * 60_000]
+            expected.add((str(at), minutes, before[-1] if before else None, len(after), after[-1] if after else None,
+                          min(after, default=None), max(after, default=None)))
+    found = price_after(
+        spark.createDataFrame([(str(at), "LARGE_ORDER", "A", at) for at in set(near[200:])], "alert_id string, alert_type string, symbol string, timestamp long"),
+        spark.createDataFrame([("A", *tick) for tick in ticks], "symbol string, ts_ms long, price decimal(18,8), trade_id string"), (1, 2, 15))
+    rows = found.select("alert_id", "horizon_minutes", "base_price", "ticks", "end_price", "low", "high").collect()
+    assert {tuple(row) for row in rows} == expected and len(rows) == len(expected)
+
+
 @pytest.mark.parametrize("block", [1, 10, 10**6])
 def test_number_gaps(spark, odd_dir, block):
     rows = dedup_ticks(spark, odd_dir).collect()
