@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -11,6 +13,7 @@ from hypothesis import strategies as st
 
 from tickforge.llm.byte_pairs import (PATTERN, TreeEncoder, concatenated, decode_documents, encode_documents, rank_file,
                                       read_ranks)
+from tickforge.llm.tables import slices
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +63,12 @@ def test_documents_and_back(spark, ranks, plain):
 
 def test_empty_table(spark, ranks):
     assert decode_documents(encode_documents(spark.createDataFrame([], "doc_id long, text string"), ranks), ranks).count() == 0
+
+
+def test_ids_are_taken_up_a_few_at_a_time():
+    lists = pa.array([[1] * n if n is not None else None for n in (3, 0, None, 4, 9, 1, 1)], pa.list_(pa.int32()))
+    batch = pa.record_batch({"ids": lists})
+    parts = [part.column("ids") for part in slices(batch, pc.list_value_length(lists), 5)]
+    assert pa.chunked_array(parts).to_pylist() == lists.to_pylist() and len(parts) > 2
+    # A row that passes the limit begins a new slice.
+    assert all(sum(len(ids or ()) for ids in part.to_pylist()[1:]) < 5 for part in parts)

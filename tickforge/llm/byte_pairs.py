@@ -24,7 +24,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.llm.tables import id_and_text, offsets, public_id, read_table, text_batches
+from tickforge.llm.tables import id_and_text, offsets, public_id, read_table, slices, text_batches
 
 # Parts a text into the words that are encoded on their own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,6 +33,9 @@ _PARTED = re.compile(r"(?<=\S) (?=\S)")
 LEAF_CHARS = 1024
 WINDOW_CHARS = 32
 LONG_CHARS = 50_000
+# Text and ids that a task takes up at once: as Python objects they need many times their size.
+ENCODED_BYTES = 1 << 20
+DECODED_IDS = 1 << 18
 
 
 def rank_file(name: str, folder: str | None = None) -> bytes:
@@ -107,7 +110,7 @@ def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TreeEncoder(read_ranks(content.value))
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, max_bytes=ENCODED_BYTES):
             ids = [np.array(encoder.ids(text), np.int32) for text in batch.column("text").to_pylist()]
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "ids": pa.array(ids, pa.list_(pa.int32()))})
 
@@ -123,13 +126,15 @@ def decode_documents(tokens: DataFrame, ranks: bytes) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_id = {rank: token for token, rank in read_ranks(content.value).items()}
-        for batch in batches:
-            lists = batch.column("ids")
-            bounds = offsets(pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False))
-            parts = list(map(by_id.__getitem__, pc.list_flatten(lists).to_pylist()))
-            data = [concatenated(parts[a:b]) for a, b in zip(bounds, bounds[1:])]
-            data = pa.array(data, pa.binary(), mask=lists.is_null().to_numpy(zero_copy_only=False))
-            yield pa.record_batch([*batch.columns, data], [*batch.schema.names, "data"])
+        for whole in batches:
+            for batch in slices(whole, pc.list_value_length(whole.column("ids")), DECODED_IDS) if whole.num_rows else ():
+                lists = batch.column("ids")
+                bounds = offsets(pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False))
+                parts = list(map(by_id.__getitem__, pc.list_flatten(lists).to_pylist()))
+                data = [concatenated(parts[a:b]) for a, b in zip(bounds, bounds[1:])]
+                data = pa.array(data, pa.binary(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+                yield pa.record_batch([*batch.columns, data], [*batch.schema.names, "data"])
+        pa.default_memory_pool().release_unused()
 
     schema = tokens.drop("data").withColumn("data", F.lit(None).cast("binary")).schema
     return tokens.drop("data").mapInArrow(decode, schema)
