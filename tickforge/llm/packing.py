@@ -32,6 +32,9 @@ END_ID = 2
 NUMBERS = "task_ int, number_ long"
 # Up to this many numbers (24 bytes each) are sent to all tasks; more are joined by key.
 MAX_BROADCAST_ROWS = 400_000
+# What a task keeps of known words, and the text that it encodes at once; its arrays take many times that.
+KNOWN_BYTES = 32 << 20
+ENCODED_BYTES = 1 << 20
 
 
 class Pattern(NamedTuple):
@@ -54,8 +57,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capacity
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenizerEncoder(definition.value)
-        for batch in text_batches(batches):
+        encoder = TokenizerEncoder(definition.value, KNOWN_BYTES)
+        for batch in text_batches(batches, max_bytes=ENCODED_BYTES):
             ids, counts = encoder.encode(batch.column("text"))
             ends = np.cumsum(counts, dtype=np.int64)
             flat = np.insert(ids, ends, end_id).astype("<u4")
