@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import near_copies
 import pytest
 
 from tickforge.llm import grouping
-from tickforge.llm.near_duplicates import near_duplicate_groups
+from tickforge.llm.near_duplicates import near_duplicate_groups, shingle_sets
 
 SCHEMA = "doc_id long, text string, item string, component long"
 
@@ -43,3 +45,12 @@ def test_components_of_a_path_and_a_star(spark):
     star = [(100, i) for i in range(101, 140)] + [(50, 139)]
     found = grouping.connected_components(spark.createDataFrame(path + star + [(7, 7), (None, 3)], "a long, b long"))
     assert dict(found.collect()) == {i: 1 for i in range(1, 41)} | {i: 50 for i in [50, *range(100, 140)]}
+
+
+def test_shingles_of_much_text_need_little_memory():
+    texts = [b"some words that come again and again " * 1000] * 100
+    tracemalloc.start()
+    assert {len(shingles) for shingles in shingle_sets(texts)} == {7}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 << 20

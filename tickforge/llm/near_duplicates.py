@@ -62,8 +62,11 @@ def _word_hashes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.add.reduceat(_BYTE[text[~space]] * powers[at], offsets(lengths)[:-1]), starts
 
 
-def shingle_sets(texts: list[bytes], words: int = WORDS, chunk: int = 4 << 20) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text; a text of fewer words is one shingle."""
+def shingle_sets(texts: list[bytes], words: int = WORDS, chunk: int = 1 << 18) -> Iterator[np.ndarray]:
+    """The sorted distinct shingle hashes of each text; a text of fewer words is one shingle.
+
+    Words are hashed for about ``chunk`` bytes at once, which takes up to 40 times that.
+    """
     joined = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
     first = offsets(np.array([len(text) + 1 for text in texts], np.int64))
     hashes, starts, begin = [], [], 0
