@@ -7,9 +7,9 @@ import zlib
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tickforge.llm.packing import pack_documents, packed_sequences
+from tickforge.llm.packing import pack_documents, packed_sequences, token_pieces
 from tickforge.llm.tokens import tokenizer_json
 
 TEXTS = [None, "", "one two three", "one two three", "<|endoftext|> and on", "é漢🎉 " * 40, "a long text of words " * 60]
@@ -51,3 +51,19 @@ def test_pieces_against_plain_cutting(spark, tokenizer):
         expected |= {(row.doc_id, n, a, b - a, zlib.crc32(np.array(ids[a:b], "<u4").tobytes()))
                      for n, (a, b) in enumerate(zip(cuts, cuts[1:]))}
     assert {tuple(row)[:5] for row in pack_documents(docs, tokenizer).collect()} == expected
+
+
+def test_ids_move_in_two_bytes_if_all_fit(spark, tokenizer):
+    docs = spark.createDataFrame([(1, "<|endoftext|> and on")], "doc_id long, text string")
+    assert dict(token_pieces(docs, tokenizer).dtypes)["ids"] == "array<smallint>"
+    ids = packed_sequences(docs, tokenizer).first().token_ids
+    assert ids == [*Tokenizer.from_str(tokenizer).encode("<|endoftext|> and on", add_special_tokens=False).ids, 2]
+    assert max(ids) >= 2**15
+
+
+@pytest.mark.parametrize("largest", [2**15 - 1, 2**15, 2**16 - 1, 2**16, 100_000])
+def test_ids_of_any_size_stay_as_they_are(spark, largest):
+    words = Tokenizer(models.WordLevel({"?": 0, "one": 1, "two": largest}, unk_token="?"))
+    words.pre_tokenizer = pre_tokenizers.Whitespace()
+    docs = spark.createDataFrame([(1, "two one two three")], "doc_id long, text string")
+    assert packed_sequences(docs, words.to_str()).first().token_ids == [largest, 1, largest, 0, 2]

@@ -71,7 +71,7 @@ def mix_sources(docs: DataFrame, tokens: Column, target_entropy: float = TARGET_
     """
     rows = stored(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row"),
                               F.coalesce(docs["source"].cast("string"), F.lit("")).alias("source"),
-                              F.greatest(tokens, F.lit(1)).cast("long").alias("tokens")), "mixing")
+                              F.greatest(tokens, F.lit(1)).cast("long").alias("tokens")), "mixing", compression="zstd")
     drawn = rows.select("row", "source", "tokens")
     sizes = stored(drawn.groupBy("source").agg(F.sum("tokens").alias("size"), F.count("*").alias("docs")), "mixing")
     total = sizes.agg(F.sum("size")).first()[0] or 1

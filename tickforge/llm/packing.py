@@ -20,8 +20,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tickforge.llm.tables import id_and_text, offsets, public_id, read_table, text_batches
 from tickforge.llm.tokens import TokenizerEncoder, tokenizer_json
@@ -52,9 +53,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capacity
     document has full pieces and, if its length is no multiple of ``capacity``,
     a shorter first one.  Returns doc_id, piece (from 0), start (ids of the
     document before it), length, ids, their ids_crc32 (as little-endian unsigned
-    32-bit) and what ``numbered`` adds.
+    32-bit) and what ``numbered`` adds.  If all ids of the tokenizer fit 16 bits,
+    ids has them as smallint, to move half as much; ``whole_ids`` turns them back.
     """
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    small = max(end_id, *Tokenizer.from_str(tokenizer).get_vocab().values()) < 1 << 16
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TokenizerEncoder(definition.value, KNOWN_BYTES)
@@ -71,19 +74,27 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capacity
             length = (piece + 1) * capacity - short - start
             first = offsets(totals)[:-1][document] + start
             bounds = np.append(first, len(flat))
+            values = flat.astype(np.uint16).view(np.int16) if small else flat.view(np.int32)
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id").take(pa.array(document)),
                 "piece": pa.array(piece, pa.int32()), "start": pa.array(start, pa.int64()),
                 "length": pa.array(length, pa.int64()),
-                "ids": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat.view(np.int32))),
+                "ids": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values)),
                 "ids_crc32": pa.array([zlib.crc32(flat[a:b]) for a, b in zip(bounds, bounds[1:])], pa.int64())})
 
     pieces = id_and_text(docs).mapInArrow(
         lambda batches: numbered(cut(batches)),
-        f"doc_id long, piece int, start long, length long, ids array<int>, ids_crc32 long, {NUMBERS}")
+        f"doc_id long, piece int, start long, length long, ids array<{'smallint' if small else 'int'}>, ids_crc32 long, {NUMBERS}")
     return pieces.withColumn("doc_id", public_id())
 
 
+def whole_ids(pieces: DataFrame, ids: Column) -> Column:
+    """Token ids as int; ``ids`` is an array of the type that ``pieces`` has them in, where ids from 2**15 on are negative smallints."""
+    if dict(pieces.dtypes)["ids"] == "array<int>":
+        return ids
+    return F.transform(ids, lambda x: x.cast("int").bitwiseAND(0xFFFF))
+
+
 def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches of a task with its number as ``task_`` and each row's, from 0, among the task's rows of equal length."""
     seen = np.zeros(0, np.int64)
@@ -196,7 +207,7 @@ def packed_sequences(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capa
 
     return placed.groupBy("sequence_id").agg(parts.alias("parts")).select(
         "sequence_id", F.col("parts.doc_id").alias("doc_ids"), F.col("parts.start").alias("starts"),
-        F.col("parts.length").alias("lengths"), F.flatten("parts.ids").alias("token_ids"))
+        F.col("parts.length").alias("lengths"), whole_ids(placed, F.flatten("parts.ids")).alias("token_ids"))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
